@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.config import HORIZON
-from tidecast.operators import baseline, panel, seasonal
+from tidecast.operators import baseline, corrections, hierarchy, panel, seasonal
 from tidecast.plans.inputs import Inputs
 
 OPTION = ["option_id"]
@@ -130,3 +130,127 @@ def daily_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total seasonal-mix forecast per target day over all options."""
     fc = mix_option_forecast(Inputs(spark, data_dir))
     return fc.groupBy("target_date").agg(F.sum("forecast").alias("total"))
+
+
+# ------------------------------------------------------- hierarchy jobs
+
+
+def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales totals per item, per cate2 and overall."""
+    inp = Inputs(spark, data_dir)
+    return hierarchy.hierarchy_rollup(inp.y, inp.mapping)
+
+
+def recent_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option-in-item and item-in-cate2 shares over the last 28 days."""
+    inp = Inputs(spark, data_dir)
+    return hierarchy.recent_shares(inp.y, inp.mapping, inp.last)
+
+
+def blended_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option share of its item from blended 28- and 84-day sales."""
+    inp = Inputs(spark, data_dir)
+    return hierarchy.blended_shares(inp.y, inp.options, inp.last)
+
+
+def topdown_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mix forecasts of item and cate2 totals split to their options."""
+    inp = Inputs(spark, data_dir)
+    parts = []
+    for level, col in (("item", "item_id"), ("cate2", "cate2_id")):
+        fc = hierarchy.topdown_mix_forecast(inp.y, inp.mapping, col, [inp.last], HORIZON)
+        parts.append(fc.select(F.lit(level).alias("parent_level"), "option_id", "target_date", "forecast"))
+    return parts[0].unionByName(parts[1])
+
+
+# ------------------------------------------------------ correction jobs
+
+
+def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles and mean of the last 56 daily sales totals."""
+    inp = Inputs(spark, data_dir)
+    totals = corrections.series_totals(inp.y)
+    return corrections.quantile_bounds(totals, [], [inp.last]).select("q05", "q10", "q95", "q97", "q98", "mean56")
+
+
+def smoothed_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily total sales minus a blend of its trailing 7- and 14-day means."""
+    inp = Inputs(spark, data_dir)
+    return corrections.smoothed_residuals(corrections.series_totals(inp.y))
+
+
+def shape_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped day-to-recent-mean ratios per option and for the total."""
+    inp = Inputs(spark, data_dir)
+    per_option = corrections.shape_ratios(inp.y, ["option_id"], "target", 0.35, 2.25).select(
+        F.lit("option").alias("level"), F.col("option_id").alias("key"), "date", "ratio"
+    )
+    total = corrections.shape_ratios(corrections.series_totals(inp.y), [], "total", 0.55, 1.75).select(
+        F.lit("total").alias("level"), F.lit("total").alias("key"), "date", "ratio"
+    )
+    return per_option.unionByName(total)
+
+
+def weighted_lag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag-weighted mean of observed values for each day after the origin ``L - 28``."""
+    inp = Inputs(spark, data_dir)
+    origin = inp.last - _days(HORIZON)
+    cut = panel.as_of_cutoff(inp.y, origin)
+    out = corrections.weighted_lag_lookup(cut, OPTION, [origin], HORIZON)
+    return out.select("option_id", "target_date", "value", "n_lags")
+
+
+def rescale_to_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mix forecasts scaled so each day sums to the baseline total."""
+    inp = Inputs(spark, data_dir)
+    children = mix_option_forecast(inp)
+    targets = corrections.forecast_totals(baseline_option_forecast(inp))
+    return corrections.rescale_to_total(children, targets, []).select("option_id", "target_date", "forecast")
+
+
+def residual_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mix forecasts after the residual correction of the daily total."""
+    inp = Inputs(spark, data_dir)
+    fc = corrections.residual_correction(mix_option_forecast(inp), inp.y, [inp.last], beta=0.5, horizon=HORIZON)
+    return fc.select("option_id", "target_date", "forecast")
+
+
+def far_horizon_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily seasonal mix totals lifted toward a recent anchor from day 15."""
+    inp = Inputs(spark, data_dir)
+    totals = corrections.forecast_totals(mix_option_forecast(inp))
+    hist = corrections.series_totals(inp.y)
+    return corrections.lift_far_horizon(totals, hist, [], [inp.last], "medium").select("target_date", "total")
+
+
+def group_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mix forecasts reconciled within each cate2 group."""
+    inp = Inputs(spark, data_dir)
+    fc = corrections.group_reconciliation(mix_option_forecast(inp), inp.y, inp.mapping, "cate2_id", [inp.last])
+    return fc.select("option_id", "target_date", "forecast")
+
+
+def option_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mix forecasts times each option's recent weekday shape."""
+    inp = Inputs(spark, data_dir)
+    fc = corrections.option_shape(mix_option_forecast(inp), inp.y, [inp.last], strength=0.45)
+    return fc.select("option_id", "target_date", "forecast")
+
+
+def horizon_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual forecast for week one, a mix with the item top-down in week
+    two and the shape forecast after."""
+    inp = Inputs(spark, data_dir)
+    mix = mix_option_forecast(inp)
+    r = corrections.residual_correction(mix, inp.y, [inp.last], beta=0.5, horizon=HORIZON)
+    t = hierarchy.topdown_mix_forecast(inp.y, inp.mapping, "item_id", [inp.last], HORIZON)
+    s = corrections.option_shape(mix, inp.y, [inp.last], strength=0.45)
+    return corrections.horizon_hybrid(r, t, s).select("option_id", "target_date", "forecast")
+
+
+def shape_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mix forecasts after the full shape correction (strength 0.45,
+    medium lift)."""
+    inp = Inputs(spark, data_dir)
+    fc = corrections.shape_correction(mix_option_forecast(inp), inp.y, inp.mapping, [inp.last], 0.45, "medium")
+    return fc.select("option_id", "target_date", "forecast")

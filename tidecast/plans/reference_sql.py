@@ -100,9 +100,9 @@ BASELINE_FORECAST = HISTORY + TRAILING + PROFILE + BASELINE + "SELECT option_id,
 MIX = """
 , mean28 AS (
   SELECT option_id, avg(target) AS m FROM y, span WHERE date > L - 28 GROUP BY option_id
-), hz AS (SELECT CAST(unnest(range(1, 29)) AS INTEGER) AS h
+), mhz AS (SELECT CAST(unnest(range(1, 29)) AS INTEGER) AS h
 ), grid AS (
-  SELECT o.option_id, hz.h, CAST(L + hz.h AS DATE) AS d FROM opts o CROSS JOIN hz CROSS JOIN span
+  SELECT o.option_id, mhz.h, CAST(L + mhz.h AS DATE) AS d FROM opts o CROSS JOIN mhz CROSS JOIN span
 ), w1 AS (
   SELECT g.option_id, g.d, g.h,
     CASE WHEN (CASE WHEN a.target IS NULL THEN 0 ELSE 0.5 END + CASE WHEN b.target IS NULL THEN 0 ELSE 0.3 END + CASE WHEN c.target IS NULL THEN 0 ELSE 0.2 END) > 0
@@ -204,3 +204,275 @@ AS_OF_CUTOFF = HISTORY + "SELECT option_id, date, target FROM y, span WHERE date
 HORIZON_ACTUALS = HISTORY + """
 SELECT option_id, date AS target_date, target AS actual FROM y, span WHERE date > L - 28 AND date <= L
 """
+
+MAPPING = """
+, it AS (SELECT DISTINCT item_id, CAST(cate1_id AS VARCHAR) AS cate1_id, CAST(cate2_id AS VARCHAR) AS cate2_id FROM item_catalog
+), mp AS (
+  SELECT o.option_id, o.item_id, it.cate1_id, it.cate2_id FROM option_catalog o LEFT JOIN it ON it.item_id = o.item_id
+)
+"""
+
+HIERARCHY_ROLLUP = HISTORY + MAPPING + """
+SELECT 'item' AS level, mp.item_id AS key, date, sum(target) AS total FROM y JOIN mp USING (option_id)
+WHERE mp.item_id IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'cate2', mp.cate2_id, date, sum(target) FROM y JOIN mp USING (option_id) WHERE mp.cate2_id IS NOT NULL GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'total', 'total', date, sum(target) FROM y GROUP BY 1, 2, 3
+"""
+
+RECENT_SHARES = HISTORY + MAPPING + """
+, rs AS (SELECT option_id, sum(target) AS s FROM y, span WHERE date > L - 28 GROUP BY 1
+), pairs AS (
+  SELECT 'item' AS parent_level, mp.item_id AS parent, mp.option_id AS child, coalesce(rs.s, 0) AS cs
+  FROM mp LEFT JOIN rs USING (option_id) WHERE mp.item_id IS NOT NULL
+  UNION ALL
+  SELECT 'cate2', mp.cate2_id, mp.item_id, sum(coalesce(rs.s, 0))
+  FROM mp LEFT JOIN rs USING (option_id) WHERE mp.item_id IS NOT NULL AND mp.cate2_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT parent_level, parent, child,
+  CASE WHEN sum(cs) OVER (PARTITION BY parent_level, parent) > 0 THEN cs / sum(cs) OVER (PARTITION BY parent_level, parent) ELSE 0 END AS share
+FROM pairs
+"""
+
+BLENDED_SHARES = HISTORY + """
+, b AS (
+  SELECT o.option_id, o.item_id,
+    0.7 * coalesce((SELECT sum(target) FROM y, span WHERE y.option_id = o.option_id AND date > L - 28), 0)
+    + 0.3 * coalesce((SELECT sum(target) FROM y, span WHERE y.option_id = o.option_id AND date > L - 84), 0) + 0.000001 AS b
+  FROM option_catalog o WHERE o.item_id IS NOT NULL
+)
+SELECT option_id, item_id, b / sum(b) OVER (PARTITION BY item_id) AS share FROM b
+"""
+
+# Seasonal mix of a parent series P(parent, date) at L, as four weekly steps.
+PARENT_MIX = """
+, pm28 AS (SELECT parent, avg(target) AS m FROM P, span WHERE date > L - 28 GROUP BY parent
+), phz AS (SELECT CAST(unnest(range(1, 29)) AS INTEGER) AS h
+), pgrid AS (SELECT DISTINCT P.parent, phz.h, CAST(L + phz.h AS DATE) AS d FROM P CROSS JOIN phz CROSS JOIN span
+), p1 AS (
+  SELECT g.parent, g.d, g.h, greatest(0, 0.5 * a.target + 0.3 * b.target + 0.2 * c.target) AS f
+  FROM pgrid g JOIN P a ON a.parent = g.parent AND a.date = g.d - 7
+  JOIN P b ON b.parent = g.parent AND b.date = g.d - 14 JOIN P c ON c.parent = g.parent AND c.date = g.d - 28
+  WHERE g.h <= 7
+), p2 AS (
+  SELECT g.parent, g.d, g.h, greatest(0, 0.5 * a.f + 0.3 * b.target + 0.2 * c.target) AS f
+  FROM pgrid g JOIN p1 a ON a.parent = g.parent AND a.d = g.d - 7
+  JOIN P b ON b.parent = g.parent AND b.date = g.d - 14 JOIN P c ON c.parent = g.parent AND c.date = g.d - 28
+  WHERE g.h BETWEEN 8 AND 14
+), p3 AS (
+  SELECT g.parent, g.d, g.h, greatest(0, 0.5 * a.f + 0.3 * b.f + 0.2 * c.target) AS f
+  FROM pgrid g JOIN p2 a ON a.parent = g.parent AND a.d = g.d - 7
+  JOIN p1 b ON b.parent = g.parent AND b.d = g.d - 14 JOIN P c ON c.parent = g.parent AND c.date = g.d - 28
+  WHERE g.h BETWEEN 15 AND 21
+), p4 AS (
+  SELECT g.parent, g.d, g.h, greatest(0, 0.5 * a.f + 0.3 * b.f + 0.2 * c.target) AS f
+  FROM pgrid g JOIN p3 a ON a.parent = g.parent AND a.d = g.d - 7
+  JOIN p2 b ON b.parent = g.parent AND b.d = g.d - 14 JOIN P c ON c.parent = g.parent AND c.date = g.d - 28
+  WHERE g.h BETWEEN 22 AND 28
+), pmix AS (
+  SELECT parent, d AS target_date, h, f AS forecast FROM p1 UNION ALL SELECT parent, d, h, f FROM p2
+  UNION ALL SELECT parent, d, h, f FROM p3 UNION ALL SELECT parent, d, h, f FROM p4
+)
+"""
+
+TOPDOWN = """
+, links AS (
+  SELECT 'item' AS lvl, option_id, item_id AS parent FROM mp WHERE item_id IS NOT NULL
+  UNION ALL SELECT 'cate2', option_id, cate2_id FROM mp WHERE cate2_id IS NOT NULL
+), P0 AS (SELECT lvl, parent, date, sum(target) AS target FROM y JOIN links USING (option_id) GROUP BY 1, 2, 3
+), P AS (SELECT lvl || '|' || parent AS parent, date, target FROM P0
+)
+""" + PARENT_MIX + """
+, csum AS (
+  SELECT links.lvl, links.option_id, links.lvl || '|' || links.parent AS parent, sum(y.target) AS cs
+  FROM links JOIN y USING (option_id), span WHERE y.date > L - 28 GROUP BY 1, 2, 3
+), sh AS (
+  SELECT lvl, option_id, parent,
+    CASE WHEN sum(cs) OVER (PARTITION BY parent) > 0 THEN cs / sum(cs) OVER (PARTITION BY parent) ELSE 0 END AS share
+  FROM csum
+), topdown AS (
+  SELECT sh.lvl AS parent_level, sh.option_id, pmix.target_date, pmix.h, pmix.forecast * sh.share AS forecast
+  FROM sh JOIN pmix USING (parent)
+)
+"""
+
+TOPDOWN_MIX_FORECAST = HISTORY + MAPPING + TOPDOWN + "SELECT parent_level, option_id, target_date, forecast FROM topdown"
+
+TOTALS = """
+, T AS (SELECT date, sum(target) AS total FROM y GROUP BY date
+), qb AS (
+  SELECT quantile_cont(total, 0.05) AS q05, quantile_cont(total, 0.10) AS q10, quantile_cont(total, 0.95) AS q95,
+    quantile_cont(total, 0.97) AS q97, quantile_cont(total, 0.98) AS q98, avg(total) AS mean56
+  FROM T, span WHERE date > L - 56
+)
+"""
+
+QUANTILE_BOUNDS = HISTORY + TOTALS + "SELECT * FROM qb"
+
+RESID = """
+, R AS (
+  SELECT date, total,
+    avg(total) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
+    avg(total) OVER (ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS ma14
+  FROM T
+), RS AS (SELECT date, total, ma7, ma14, total - (0.6 * ma7 + 0.4 * ma14) AS resid FROM R
+)
+"""
+
+SMOOTHED_RESIDUALS = HISTORY + TOTALS + RESID + "SELECT date, total, ma7, ma14, resid FROM RS"
+
+RATIOS = """
+, OR0 AS (
+  SELECT option_id, date, target,
+    0.45 * avg(target) OVER (PARTITION BY option_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+    + 0.55 * avg(target) OVER (PARTITION BY option_id ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS den
+  FROM y
+), ORAT AS (
+  SELECT option_id, date, least(greatest(CASE WHEN den <> 0 THEN target / den ELSE 1.0 END, 0.35), 2.25) AS ratio FROM OR0
+), TR0 AS (
+  SELECT date, total,
+    0.45 * avg(total) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+    + 0.55 * avg(total) OVER (ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS den
+  FROM T
+), TRAT AS (
+  SELECT date, least(greatest(CASE WHEN den <> 0 THEN total / den ELSE 1.0 END, 0.55), 1.75) AS ratio FROM TR0
+)
+"""
+
+SHAPE_RATIOS = HISTORY + TOTALS + RATIOS + """
+SELECT 'option' AS level, option_id AS key, date, ratio FROM ORAT
+UNION ALL SELECT 'total', 'total', date, ratio FROM TRAT
+"""
+
+# Lag weights 7: .45, 14: .30, 21: .15, 28: .10 as a table.
+L4 = """
+, l4 AS (SELECT * FROM (VALUES (7, 0.45), (14, 0.30), (21, 0.15), (28, 0.10)) AS t(lag, w)
+)
+"""
+
+WEIGHTED_LAG_LOOKUP = HISTORY + L4 + """
+, hz AS (SELECT CAST(unnest(range(1, 29)) AS INTEGER) AS h
+), g AS (SELECT o.option_id, hz.h, CAST(L - 28 + hz.h AS DATE) AS d FROM opts o CROSS JOIN hz CROSS JOIN span
+), j AS (
+  SELECT g.option_id, g.d, l4.w, y.target
+  FROM g CROSS JOIN l4 CROSS JOIN span
+  LEFT JOIN y ON y.option_id = g.option_id AND y.date = g.d - l4.lag AND y.date <= L - 28
+)
+SELECT option_id, d AS target_date,
+  sum(w * target) FILTER (WHERE target IS NOT NULL) / sum(w) FILTER (WHERE target IS NOT NULL) AS value,
+  CAST(count(target) AS INTEGER) AS n_lags
+FROM j GROUP BY 1, 2
+"""
+
+RESCALE_TO_TOTAL = HISTORY + TRAILING + PROFILE + BASELINE + MIX + """
+, tgt AS (SELECT target_date, sum(forecast) AS t FROM baseline GROUP BY 1
+), base AS (SELECT target_date, sum(forecast) AS b FROM mix GROUP BY 1
+)
+SELECT m.option_id, m.target_date, CASE WHEN base.b <> 0 THEN m.forecast * tgt.t / base.b ELSE m.forecast END AS forecast
+FROM mix m JOIN base USING (target_date) JOIN tgt USING (target_date)
+"""
+
+RESIDUAL = """
+, FS AS (SELECT target_date, h, sum(forecast) AS s FROM mix GROUP BY 1, 2
+), rl AS (
+  SELECT FS.target_date, FS.h, FS.s,
+    coalesce(sum(l4.w * RS.resid) / sum(l4.w) FILTER (WHERE RS.resid IS NOT NULL), 0) AS lw
+  FROM FS CROSS JOIN l4 CROSS JOIN span
+  LEFT JOIN RS ON RS.date = FS.target_date - l4.lag AND RS.date <= L
+  GROUP BY 1, 2, 3
+), rt AS (
+  SELECT target_date, s,
+    least(greatest(s + 0.5 * (1 - 0.25 * (h - 1) / 27.0) * lw, greatest(0, q10)), q95 + 15) AS total
+  FROM rl, qb
+), resid_fc AS (
+  SELECT m.option_id, m.target_date, m.h, CASE WHEN rt.s <> 0 THEN m.forecast * rt.total / rt.s ELSE m.forecast END AS forecast
+  FROM mix m JOIN rt USING (target_date)
+)
+"""
+
+RESIDUAL_CORRECTION = HISTORY + TOTALS + RESID + L4 + MIX + RESIDUAL + "SELECT option_id, target_date, forecast FROM resid_fc"
+
+# Anchor lags 7: .42, 14: .25, 21: .16, 28: .10, 35: .05, 42: .02 and the
+# medium lift profile (0.32 for days 15-21, 0.55 for days 22-28).
+LIFT = """
+, la AS (SELECT * FROM (VALUES (7, 0.42), (14, 0.25), (21, 0.16), (28, 0.10), (35, 0.05), (42, 0.02)) AS t(lag, w)
+), V AS (SELECT target_date, h, sum(forecast) AS v FROM mix GROUP BY 1, 2
+), rec AS (
+  SELECT 0.65 * avg(total) FILTER (WHERE date > L - 14) + 0.35 * avg(total) FILTER (WHERE date > L - 28) AS recent
+  FROM T, span WHERE date <= L
+), an AS (
+  SELECT V.target_date, V.h, V.v, rec.recent,
+    sum(la.w * T.total) / sum(la.w) FILTER (WHERE T.total IS NOT NULL) AS lw
+  FROM V CROSS JOIN la CROSS JOIN span CROSS JOIN rec
+  LEFT JOIN T ON T.date = V.target_date - la.lag AND T.date <= L
+  GROUP BY 1, 2, 3, 4
+), lifted AS (
+  SELECT target_date, h, v,
+    0.75 * coalesce(lw, recent) + 0.25 * recent AS anchor
+  FROM an
+)
+"""
+
+FAR_HORIZON_LIFT = HISTORY + TOTALS + MIX + LIFT + """
+SELECT target_date,
+  CASE WHEN h >= 15 AND v < anchor
+    THEN v + (CASE WHEN h <= 21 THEN 0.32 ELSE 0.55 END) * least(greatest((h - 14) / 14.0, 0), 1) * (anchor - v)
+    ELSE v END AS total
+FROM lifted
+"""
+
+GROUP_RECONCILIATION = HISTORY + MAPPING + MIX + """
+, G AS (SELECT mp.cate2_id AS g, date, sum(target) AS total FROM y JOIN mp USING (option_id) WHERE mp.cate2_id IS NOT NULL GROUP BY 1, 2
+), ok AS (SELECT g FROM G, span WHERE date > L - 28 GROUP BY g HAVING sum(total) > 0 AND count(*) >= 28
+), gq AS (
+  SELECT g, quantile_cont(total, 0.98) AS q98, avg(total) AS mean56 FROM G, span WHERE date > L - 56 GROUP BY g
+), la AS (SELECT * FROM (VALUES (7, 0.42), (14, 0.25), (21, 0.16), (28, 0.10), (35, 0.05), (42, 0.02)) AS t(lag, w)
+), V AS (
+  SELECT mp.cate2_id AS g, mix.target_date, mix.h, sum(mix.forecast) AS v
+  FROM mix JOIN mp USING (option_id) WHERE mp.cate2_id IN (SELECT g FROM ok) GROUP BY 1, 2, 3
+), rec AS (
+  SELECT g, 0.65 * avg(total) FILTER (WHERE date > L - 14) + 0.35 * avg(total) FILTER (WHERE date > L - 28) AS recent
+  FROM G, span GROUP BY g
+), an AS (
+  SELECT V.g, V.target_date, V.h, V.v, rec.recent, sum(la.w * G.total) / sum(la.w) FILTER (WHERE G.total IS NOT NULL) AS lw
+  FROM V JOIN rec USING (g) CROSS JOIN la CROSS JOIN span
+  LEFT JOIN G ON G.g = V.g AND G.date = V.target_date - la.lag AND G.date <= L
+  GROUP BY 1, 2, 3, 4, 5
+), gl AS (
+  SELECT an.g, target_date, v,
+    least(greatest(
+      CASE WHEN h >= 15 AND v < 0.75 * coalesce(lw, recent) + 0.25 * recent
+        THEN v + (CASE WHEN h <= 21 THEN 0.32 ELSE 0.55 END) * least(greatest((h - 14) / 14.0, 0), 1)
+          * (0.75 * coalesce(lw, recent) + 0.25 * recent - v)
+        ELSE v END, 0), gq.q98 + greatest(2, 0.10 * gq.mean56)) AS total
+  FROM an JOIN gq USING (g)
+)
+SELECT mix.option_id, mix.target_date,
+  CASE WHEN gl.v IS NOT NULL AND gl.v <> 0 THEN mix.forecast * gl.total / gl.v ELSE mix.forecast END AS forecast
+FROM mix JOIN mp USING (option_id) LEFT JOIN gl ON gl.g = mp.cate2_id AND gl.target_date = mix.target_date
+"""
+
+OPTION_SHAPE_CTE = """
+, osr AS (
+  SELECT m.option_id, m.target_date, m.h, m.forecast,
+    coalesce(sum(l4.w * o.ratio) / sum(l4.w) FILTER (WHERE o.ratio IS NOT NULL), 1.0) AS r
+  FROM mix m CROSS JOIN l4 CROSS JOIN span
+  LEFT JOIN ORAT o ON o.option_id = m.option_id AND o.date = m.target_date - l4.lag AND o.date <= L
+  GROUP BY 1, 2, 3, 4
+), shaped AS (
+  SELECT option_id, target_date, h,
+    forecast * least(greatest(1 + 0.45 * (1 - 0.30 * (h - 1) / 27.0) * (r - 1), 0.65), 1.45) AS forecast
+  FROM osr
+)
+"""
+
+OPTION_SHAPE = HISTORY + TOTALS + RATIOS + L4 + MIX + OPTION_SHAPE_CTE + "SELECT option_id, target_date, forecast FROM shaped"
+
+HORIZON_HYBRID = HISTORY + MAPPING + TOTALS + RESID + RATIOS + L4 + MIX + RESIDUAL + OPTION_SHAPE_CTE + TOPDOWN + """
+SELECT r.option_id, r.target_date,
+  CASE WHEN r.h <= 7 THEN r.forecast WHEN r.h <= 14 THEN 0.65 * r.forecast + 0.35 * t.forecast ELSE s.forecast END AS forecast
+FROM resid_fc r
+JOIN topdown t ON t.parent_level = 'item' AND t.option_id = r.option_id AND t.target_date = r.target_date
+JOIN shaped s ON s.option_id = r.option_id AND s.target_date = r.target_date
+"""
