@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.config import HORIZON
-from tidecast.operators import baseline, corrections, hierarchy, panel, seasonal
+from tidecast.operators import backtest, baseline, corrections, features, hierarchy, panel, reports, seasonal, training_sets
 from tidecast.plans.inputs import Inputs
 
 OPTION = ["option_id"]
@@ -254,3 +254,234 @@ def shape_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     fc = corrections.shape_correction(mix_option_forecast(inp), inp.y, inp.mapping, [inp.last], 0.45, "medium")
     return fc.select("option_id", "target_date", "forecast")
+
+
+# --------------------------------------------------------- feature jobs
+
+
+def _priced(inp: Inputs) -> DataFrame:
+    return features.price_features(inp.enriched)
+
+
+def _item_panel(inp: Inputs) -> DataFrame:
+    priced = _priced(inp)
+    items = features.item_features(features.item_daily(priced), inp.first)
+    return features.with_item_share(priced, items)
+
+
+def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit prices, discount ratio and depth and gap to list price per option-day."""
+    return _priced(Inputs(spark, data_dir)).select(
+        "option_id", "date", "unit_sales_price", "unit_label_price", "discount_ratio", "discount_depth", "price_gap_to_label"
+    )
+
+
+def relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List price relative to the median list price of the option's item."""
+    return features.relative_price(Inputs(spark, data_dir).options)
+
+
+def price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile rank of the list price within the item, ties averaged."""
+    return features.price_rank(Inputs(spark, data_dir).options)
+
+
+def online_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running online state per option and whether it changed."""
+    return features.online_columns(Inputs(spark, data_dir).enriched).select(
+        "option_id", "date", "online_state", "online_state_change"
+    )
+
+
+def days_since_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the option last started selling online, capped at 999."""
+    return features.online_columns(Inputs(spark, data_dir).enriched).select("option_id", "date", "days_since_online_begin")
+
+
+def item_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item daily total and the option's share of it."""
+    inp = Inputs(spark, data_dir)
+    daily = inp.y.join(inp.options.select("option_id", "item_id"), "option_id", "left")
+    totals = daily.filter(F.col("item_id").isNotNull()).groupBy("item_id", "date").agg(F.sum("target").alias("item_target"))
+    joined = daily.join(totals, ["item_id", "date"], "left")
+    share = F.when(F.col("item_target") > 0, F.col("target") / F.col("item_target")).otherwise(F.lit(0.0))
+    return joined.select("option_id", "date", "item_target", share.alias("share"))
+
+
+def item_promo_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean discount depth over the item's options per day."""
+    inp = Inputs(spark, data_dir)
+    priced = _priced(inp)
+    daily = features.item_daily(priced).select("item_id", "date", "item_promo_intensity")
+    return priced.join(daily, ["item_id", "date"], "left").select("option_id", "date", "item_promo_intensity")
+
+
+def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The option's target 1 to 56 days earlier."""
+    inp = Inputs(spark, data_dir)
+    cols = [features._lag("target", k, inp.first).alias(f"lag_{k}") for k in features.TARGET_LAGS]
+    return inp.y.select("option_id", "date", *cols)
+
+
+def target_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and share of zero days of the target over the days before each day."""
+    inp = Inputs(spark, data_dir)
+    zero = F.when(F.col("target") == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    cols = []
+    for k in features.ROLLING_WINDOWS:
+        cols.append(features._rolling("target", k, inp.first).alias(f"roll_mean_{k}"))
+        frame = features.option_window().rowsBetween(-k, -1)
+        cols.append(F.when(features._since(inp.first, k), F.avg(zero).over(frame)).alias(f"roll_zero_{k}"))
+    return inp.y.select("option_id", "date", *cols)
+
+
+def price_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean discount depth and unit sales price over the days before each day."""
+    inp = Inputs(spark, data_dir)
+    cols = []
+    for k in features.ROLLING_WINDOWS:
+        cols.append(features._rolling("discount_depth", k, inp.first).alias(f"discount_depth_mean_{k}"))
+        cols.append(features._rolling("unit_sales_price", k, inp.first).alias(f"unit_sales_price_mean_{k}"))
+    return _priced(inp).select("option_id", "date", *cols)
+
+
+def price_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount depth and unit sales price 1, 7, 14 and 28 days earlier."""
+    inp = Inputs(spark, data_dir)
+    cols = []
+    for k in features.PRICE_LAGS:
+        cols.append(features._lag("discount_depth", k, inp.first).alias(f"discount_depth_lag_{k}"))
+        cols.append(features._lag("unit_sales_price", k, inp.first).alias(f"unit_sales_price_lag_{k}"))
+    return _priced(inp).select("option_id", "date", *cols)
+
+
+def online_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online state changes over the 7, 14, 28 and 56 days before each day."""
+    inp = Inputs(spark, data_dir)
+    panel = features.online_columns(inp.enriched)
+    cols = [
+        F.when(
+            features._since(inp.first, k),
+            F.sum("online_state_change").over(features.option_window().rowsBetween(-k, -1)),
+        ).cast("int").alias(f"online_change_count_{k}")
+        for k in features.ROLLING_WINDOWS
+    ]
+    return panel.select("option_id", "date", *cols)
+
+
+def item_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item daily totals 1, 7, 14 and 28 days earlier, at item-day grain."""
+    inp = Inputs(spark, data_dir)
+    daily = (
+        inp.y.join(inp.options.select("option_id", "item_id"), "option_id")
+        .filter(F.col("item_id").isNotNull())
+        .groupBy("item_id", "date")
+        .agg(F.sum("target").alias("item_target"))
+    )
+    cols = [features._lag("item_target", k, inp.first, features.item_window()).alias(f"item_lag_{k}") for k in features.ITEM_LAGS]
+    return daily.select("item_id", "date", "item_target", *cols)
+
+
+def item_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 7- and 28-day means of item total, option share and item
+    promotion intensity."""
+    inp = Inputs(spark, data_dir)
+    panel = _item_panel(inp)
+    cols = []
+    for k in features.ITEM_ROLLING_WINDOWS:
+        cols += [
+            F.col(f"item_roll_mean_{k}"),
+            features._rolling("share", k, inp.first).alias(f"share_roll_mean_{k}"),
+            F.col(f"item_promo_intensity_mean_{k}"),
+        ]
+    return panel.select("option_id", "date", *cols)
+
+
+def volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and share of selling days over the 56 days before each day."""
+    inp = Inputs(spark, data_dir)
+    return _volume(inp).select("option_id", "date", "vol56", "nz56")
+
+
+def _volume(inp: Inputs) -> DataFrame:
+    positive = F.when(F.col("target") > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    frame = features.option_window().rowsBetween(-56, -1)
+    since = features._since(inp.first, 56)
+    return inp.y.select(
+        "option_id",
+        "date",
+        "target",
+        F.when(since, F.sum("target").over(frame)).alias("vol56"),
+        F.when(since, F.avg(positive).over(frame)).alias("nz56"),
+    )
+
+
+def demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """high_volume / mid / sparse label per option-day."""
+    inp = Inputs(spark, data_dir)
+    return features.demand_segments(_volume(inp)).select("option_id", "date", "segment")
+
+
+def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input table: keys, target, categorical and numeric inputs."""
+    inp = Inputs(spark, data_dir)
+    panel = features.feature_panel(inp.enriched, inp.options, inp.first)
+    return panel.select("option_id", "date", "target", *features.CATEGORICAL[1:], *features.NUMERIC)
+
+
+def direct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct multi-step training labels cut at the origin ``L - 28``."""
+    inp = Inputs(spark, data_dir)
+    return features.direct_labels(inp.y, inp.first, inp.last - _days(HORIZON), HORIZON)
+
+
+def segment_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and scoring row counts per horizon step and demand segment."""
+    inp = Inputs(spark, data_dir)
+    origin = inp.last - _days(HORIZON)
+    segs = features.demand_segments(_volume(inp)).select("option_id", "date", "segment")
+    labels = features.direct_labels(inp.y, inp.first, origin, HORIZON).join(segs, ["option_id", "date"])
+    return training_sets.segment_counts(labels, segs.filter(F.col("date") == F.lit(origin)), HORIZON)
+
+
+# ------------------------------------------------------- backtest jobs
+
+
+def backtest_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly backtest origins: 'capped' (up to 10, 56 days of history) and 'fixed' (6)."""
+    inp = Inputs(spark, data_dir)
+    capped = backtest.backtest_origins(inp.first, inp.last, HORIZON, 10, 56)
+    fixed = backtest.backtest_origins(inp.first, inp.last, HORIZON, 6, None)
+    rows = [("capped", k, o) for k, o in enumerate(capped)] + [("fixed", k, o) for k, o in enumerate(fixed)]
+    return spark.createDataFrame(rows, "style string, k int, origin date")
+
+
+def split_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout (latest two) and selection origins for each origin style."""
+    inp = Inputs(spark, data_dir)
+    capped = backtest.split_origins(backtest.backtest_origins(inp.first, inp.last, HORIZON, 10, 56), 2, True)
+    fixed = backtest.split_origins(backtest.backtest_origins(inp.first, inp.last, HORIZON, 6, None), 2, False)
+    rows = [("capped", o, s) for o, s in capped.items()] + [("fixed", o, s) for o, s in fixed.items()]
+    return spark.createDataFrame(rows, "style string, origin date, split string")
+
+
+def horizon_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Horizon step and weekly bucket of the 28 days after ``L - 28``."""
+    inp = Inputs(spark, data_dir)
+    origin = inp.last - _days(HORIZON)
+    rows = panel.horizon_actuals(inp.y, origin, HORIZON).withColumn("origin", F.lit(origin))
+    return backtest.add_horizon_columns(rows).select("option_id", "target_date", "horizon", "bucket")
+
+
+# --------------------------------------------------------- report jobs
+
+
+def submission_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Template-ordered 28-value baseline forecast arrays."""
+    inp = Inputs(spark, data_dir)
+    return reports.submission_payload(baseline_option_forecast(inp), inp.template, HORIZON)
+
+
+def top_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten options with the largest total baseline forecast."""
+    return reports.top_options(baseline_option_forecast(Inputs(spark, data_dir)), 10)

@@ -476,3 +476,241 @@ FROM resid_fc r
 JOIN topdown t ON t.parent_level = 'item' AND t.option_id = r.option_id AND t.target_date = r.target_date
 JOIN shaped s ON s.option_id = r.option_id AND s.target_date = r.target_date
 """
+
+ENRICH = """
+, attrs AS (
+  SELECT option_id, CAST(date AS DATE) AS date, sum(coalesce(sales_amount, 0)) AS sales_amount,
+    sum(coalesce(label_amount, 0)) AS label_amount,
+    max(CASE WHEN is_online_begin THEN 1 ELSE 0 END) AS is_online_begin,
+    max(CASE WHEN is_online_end THEN 1 ELSE 0 END) AS is_online_end,
+    arg_max(player_group_id, (date, ingested_at, record_id, player_group_id)) FILTER (WHERE player_group_id IS NOT NULL) AS player_group_id
+  FROM option_sales GROUP BY 1, 2
+), cev AS (
+  SELECT DISTINCT CAST(date AS DATE) AS date, coalesce(name, 'none') AS event_name, coalesce(type, 'none') AS event_type FROM calendar_events
+), ev AS (
+  SELECT date, event_name, event_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY event_name, event_type) AS r FROM cev) WHERE r = 1
+), ep AS (
+  SELECT y.option_id, y.date, y.target, mp.item_id, oc.label_price, mp.cate1_id, mp.cate2_id,
+    coalesce(a.sales_amount, 0.0) AS sales_amount, coalesce(a.label_amount, 0.0) AS label_amount,
+    coalesce(a.is_online_begin, 0) AS is_online_begin, coalesce(a.is_online_end, 0) AS is_online_end,
+    coalesce(a.player_group_id, 'unknown') AS player_group_id,
+    coalesce(ev.event_name, 'none') AS event_name, coalesce(ev.event_type, 'none') AS event_type
+  FROM y JOIN mp USING (option_id) JOIN option_catalog oc USING (option_id)
+  LEFT JOIN attrs a ON a.option_id = y.option_id AND a.date = y.date
+  LEFT JOIN ev ON ev.date = y.date
+)
+"""
+
+ENRICH_PANEL = HISTORY + MAPPING + ENRICH + "SELECT * FROM ep"
+
+PRICES = """
+, pf0 AS (
+  SELECT ep.*, CASE WHEN target > 0 THEN sales_amount / target ELSE 0.0 END AS unit_sales_price,
+    CASE WHEN target > 0 THEN label_amount / target ELSE coalesce(label_price, 0.0) END AS unit_label_price,
+    CASE WHEN label_amount > 0 THEN sales_amount / greatest(label_amount, 0.000001) ELSE 1.0 END AS discount_ratio
+  FROM ep
+), pf AS (
+  SELECT *, greatest(0.0, 1 - discount_ratio) AS discount_depth, coalesce(label_price, 0.0) - unit_sales_price AS price_gap_to_label
+  FROM pf0
+)
+"""
+
+PRICE_FEATURES = HISTORY + MAPPING + ENRICH + PRICES + """
+SELECT option_id, date, unit_sales_price, unit_label_price, discount_ratio, discount_depth, price_gap_to_label FROM pf
+"""
+
+RELATIVE_PRICE = """
+WITH m AS (SELECT item_id, median(label_price) AS m FROM option_catalog WHERE item_id IS NOT NULL GROUP BY 1)
+SELECT o.option_id, CASE WHEN m.m > 0 THEN coalesce(o.label_price, 0) / greatest(m.m, 0.000001) ELSE 1.0 END AS relative_price_in_item
+FROM option_catalog o LEFT JOIN m USING (item_id)
+"""
+
+PRICE_RANK = """
+WITH p AS (
+  SELECT option_id, rank() OVER (PARTITION BY item_id ORDER BY label_price) AS r,
+    count(*) OVER (PARTITION BY item_id, label_price) AS t, count(*) OVER (PARTITION BY item_id) AS n
+  FROM option_catalog WHERE item_id IS NOT NULL AND label_price IS NOT NULL
+)
+SELECT o.option_id, coalesce((p.r + (p.t - 1) / 2.0) / p.n, 0.5) AS price_rank_in_item
+FROM option_catalog o LEFT JOIN p USING (option_id)
+"""
+
+ONLINE = """
+, on0 AS (
+  SELECT ep.*, least(greatest(
+      sum(is_online_begin) OVER (PARTITION BY option_id ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      - sum(is_online_end) OVER (PARTITION BY option_id ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0), 1) AS online_state,
+    max(CASE WHEN is_online_begin = 1 THEN date END) OVER (PARTITION BY option_id ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lb
+  FROM ep
+), onl AS (
+  SELECT on0.*, CAST(CASE WHEN lag(online_state) OVER (PARTITION BY option_id ORDER BY date) IS NULL
+      OR lag(online_state) OVER (PARTITION BY option_id ORDER BY date) <> online_state THEN 1 ELSE 0 END AS INTEGER) AS online_state_change,
+    CAST(coalesce(least(date - lb, 999), 999) AS INTEGER) AS days_since_online_begin
+  FROM on0
+)
+"""
+
+ONLINE_STATE = HISTORY + MAPPING + ENRICH + ONLINE + "SELECT option_id, date, CAST(online_state AS INTEGER) AS online_state, online_state_change FROM onl"
+
+DAYS_SINCE_ONLINE = HISTORY + MAPPING + ENRICH + ONLINE + "SELECT option_id, date, days_since_online_begin FROM onl"
+
+ONLINE_CHANGE_COUNTS = HISTORY + MAPPING + ENRICH + ONLINE + """
+SELECT option_id, onl.date,
+""" + ",\n".join(
+    f"  CAST(CASE WHEN onl.date - F >= {k} THEN sum(online_state_change) OVER (PARTITION BY option_id ORDER BY onl.date "
+    f"RANGE BETWEEN INTERVAL {k} DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) END AS INTEGER) AS online_change_count_{k}"
+    for k in (7, 14, 28, 56)
+) + "\nFROM onl, span"
+
+ITEM_SHARE = HISTORY + """
+, it AS (SELECT y.option_id, y.date, y.target, o.item_id FROM y JOIN option_catalog o USING (option_id)
+), tot AS (SELECT item_id, date, sum(target) AS item_target FROM it WHERE item_id IS NOT NULL GROUP BY 1, 2)
+SELECT it.option_id, it.date, tot.item_target,
+  CASE WHEN tot.item_target > 0 THEN it.target / tot.item_target ELSE 0.0 END AS share
+FROM it LEFT JOIN tot ON tot.item_id = it.item_id AND tot.date = it.date
+"""
+
+ITEM_PROMO_INTENSITY = HISTORY + MAPPING + ENRICH + PRICES + """
+, ip AS (SELECT item_id, date, avg(discount_depth) AS v FROM pf WHERE item_id IS NOT NULL GROUP BY 1, 2)
+SELECT pf.option_id, pf.date, ip.v AS item_promo_intensity FROM pf LEFT JOIN ip ON ip.item_id = pf.item_id AND ip.date = pf.date
+"""
+
+
+def _lag_sql(col: str, k: int, alias: str, part: str = "option_id") -> str:
+    return (
+        f"  max({col}) OVER (PARTITION BY {part} ORDER BY date RANGE BETWEEN INTERVAL {k} DAY PRECEDING "
+        f"AND INTERVAL {k} DAY PRECEDING) AS {alias}"
+    )
+
+
+def _roll_sql(expr: str, k: int, alias: str, fn: str = "avg", part: str = "option_id") -> str:
+    return (
+        f"  CASE WHEN date - F >= {k} THEN {fn}({expr}) OVER (PARTITION BY {part} ORDER BY date "
+        f"RANGE BETWEEN INTERVAL {k} DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) END AS {alias}"
+    )
+
+
+TARGET_LAGS = HISTORY + "SELECT option_id, date,\n" + ",\n".join(
+    _lag_sql("target", k, f"lag_{k}") for k in (1, 7, 14, 21, 28, 35, 42, 56)
+) + "\nFROM y"
+
+TARGET_ROLLING = HISTORY + "SELECT option_id, date,\n" + ",\n".join(
+    _roll_sql("target", k, f"roll_mean_{k}") + ",\n" + _roll_sql("CASE WHEN target = 0 THEN 1.0 ELSE 0.0 END", k, f"roll_zero_{k}")
+    for k in (7, 14, 28, 56)
+) + "\nFROM y, span"
+
+PRICE_ROLLING = HISTORY + MAPPING + ENRICH + PRICES + "SELECT option_id, date,\n" + ",\n".join(
+    _roll_sql("discount_depth", k, f"discount_depth_mean_{k}") + ",\n" + _roll_sql("unit_sales_price", k, f"unit_sales_price_mean_{k}")
+    for k in (7, 14, 28, 56)
+) + "\nFROM pf, span"
+
+PRICE_LAGS = HISTORY + MAPPING + ENRICH + PRICES + "SELECT option_id, date,\n" + ",\n".join(
+    _lag_sql("discount_depth", k, f"discount_depth_lag_{k}") + ",\n" + _lag_sql("unit_sales_price", k, f"unit_sales_price_lag_{k}")
+    for k in (1, 7, 14, 28)
+) + "\nFROM pf"
+
+ITEM_LAGS = HISTORY + """
+, itd AS (SELECT o.item_id, y.date, sum(y.target) AS item_target FROM y JOIN option_catalog o USING (option_id)
+  WHERE o.item_id IS NOT NULL GROUP BY 1, 2)
+SELECT item_id, date, item_target,
+""" + ",\n".join(_lag_sql("item_target", k, f"item_lag_{k}", "item_id") for k in (1, 7, 14, 28)) + "\nFROM itd"
+
+ITEM_ROLLING = HISTORY + MAPPING + ENRICH + PRICES + """
+, itd AS (SELECT item_id, date, sum(target) AS item_target, avg(discount_depth) AS ipi FROM pf WHERE item_id IS NOT NULL GROUP BY 1, 2
+), itr AS (
+  SELECT item_id, date,
+""" + ",\n".join(
+    _roll_sql("item_target", k, f"irm{k}", part="item_id") + ",\n" + _roll_sql("ipi", k, f"ipm{k}", part="item_id") for k in (7, 28)
+) + """
+  FROM itd, span
+), sh AS (
+  SELECT pf.option_id, pf.date, pf.item_id,
+    CASE WHEN itd.item_target > 0 THEN pf.target / itd.item_target ELSE 0.0 END AS share
+  FROM pf LEFT JOIN itd ON itd.item_id = pf.item_id AND itd.date = pf.date
+), shr AS (
+  SELECT option_id, date, item_id,
+""" + ",\n".join(_roll_sql("share", k, f"srm{k}") for k in (7, 28)) + """
+  FROM sh, span
+)
+SELECT shr.option_id, shr.date, itr.irm7 AS item_roll_mean_7, shr.srm7 AS share_roll_mean_7, itr.ipm7 AS item_promo_intensity_mean_7,
+  itr.irm28 AS item_roll_mean_28, shr.srm28 AS share_roll_mean_28, itr.ipm28 AS item_promo_intensity_mean_28
+FROM shr LEFT JOIN itr ON itr.item_id = shr.item_id AND itr.date = shr.date
+"""
+
+VOLUME = """
+, vol AS (
+  SELECT option_id, date, target,
+""" + _roll_sql("target", 56, "vol56", "sum") + ",\n" + _roll_sql("CASE WHEN target > 0 THEN 1.0 ELSE 0.0 END", 56, "nz56") + """
+  FROM y, span
+), segb AS (
+  SELECT date, quantile_cont(vol56, 0.5) AS med, quantile_cont(vol56, 0.25) AS q25 FROM vol WHERE vol56 IS NOT NULL GROUP BY 1
+), seg AS (
+  SELECT vol.option_id, vol.date, CASE WHEN vol56 IS NULL THEN 'mid'
+      WHEN vol56 <= q25 OR nz56 <= 0.20 THEN 'sparse'
+      WHEN vol56 >= med AND nz56 >= 0.45 THEN 'high_volume' ELSE 'mid' END AS segment
+  FROM vol LEFT JOIN segb USING (date)
+)
+"""
+
+VOLUME_STATS = HISTORY + VOLUME + "SELECT option_id, date, vol56, nz56 FROM vol"
+
+DEMAND_SEGMENTS = HISTORY + VOLUME + "SELECT option_id, date, segment FROM seg"
+
+LABELS = """
+, hz AS (SELECT CAST(unnest(range(1, 29)) AS INTEGER) AS h
+), lab AS (
+  SELECT f.option_id, f.date, hz.h, t.target AS label
+  FROM y f CROSS JOIN hz CROSS JOIN span
+  JOIN y t ON t.option_id = f.option_id AND t.date = f.date + hz.h
+  WHERE f.date >= F + 56 AND f.date + hz.h <= L - 28 - 1
+)
+"""
+
+DIRECT_LABELS = HISTORY + LABELS + "SELECT * FROM lab"
+
+SEGMENT_TRAINING_SETS = HISTORY + VOLUME + LABELS + """
+, tr AS (SELECT lab.h, seg.segment FROM lab JOIN seg ON seg.option_id = lab.option_id AND seg.date = lab.date
+), sc AS (SELECT segment, count(*) AS n_score FROM seg, span WHERE seg.date = L - 28 GROUP BY 1
+), ns AS (SELECT h, segment, count(*) AS n FROM tr GROUP BY 1, 2
+), nh AS (SELECT h, count(*) AS n FROM tr GROUP BY 1)
+SELECT hz.h, sc.segment, sc.n_score, coalesce(ns.n, 0) AS n_segment, coalesce(ns.n, 0) < 100 AS uses_all,
+  CASE WHEN coalesce(ns.n, 0) < 100 THEN coalesce(nh.n, 0) ELSE ns.n END AS n_train
+FROM sc CROSS JOIN hz LEFT JOIN ns ON ns.h = hz.h AND ns.segment = sc.segment LEFT JOIN nh ON nh.h = hz.h
+"""
+
+ORIGINS = """
+WITH span AS (SELECT min(CAST(date AS DATE)) AS F, max(CAST(date AS DATE)) AS L FROM option_sales
+), ks AS (SELECT CAST(unnest(range(10)) AS INTEGER) AS k
+), cand AS (SELECT k, CAST(L - 28 - 7 * k AS DATE) AS origin, F FROM ks, span
+), org AS (
+  SELECT 'capped' AS style, k, origin FROM cand WHERE origin >= F + 56
+  UNION ALL SELECT 'fixed', k, origin FROM cand WHERE k < 6
+)
+"""
+
+BACKTEST_ORIGINS = ORIGINS + "SELECT style, k, origin FROM org"
+
+SPLIT_ORIGINS = ORIGINS + """
+, n AS (SELECT style, count(*) AS n FROM org GROUP BY 1)
+SELECT style, origin, CASE WHEN k < (CASE WHEN style = 'capped' AND n <= 2 THEN n - 1 ELSE 2 END) THEN 'holdout' ELSE 'selection' END AS split
+FROM org JOIN n USING (style)
+"""
+
+HORIZON_BUCKETS = HISTORY + """
+SELECT option_id, date AS target_date, CAST(date - (L - 28) AS INTEGER) AS horizon,
+  CASE WHEN date - (L - 28) <= 7 THEN '1-7' WHEN date - (L - 28) <= 14 THEN '8-14' WHEN date - (L - 28) <= 21 THEN '15-21' ELSE '22-28' END AS bucket
+FROM y, span WHERE date > L - 28
+"""
+
+SUBMISSION_PAYLOAD = HISTORY + TRAILING + PROFILE + BASELINE + """
+, arr AS (SELECT option_id, list(round_even(forecast, 6) ORDER BY target_date) AS fc FROM baseline GROUP BY 1)
+SELECT t.position, t.option_id, coalesce(arr.fc, [0.0 for x in range(28)]) AS forecast
+FROM submission_template t LEFT JOIN arr USING (option_id)
+"""
+
+TOP_OPTIONS = HISTORY + TRAILING + PROFILE + BASELINE + """
+, tot AS (SELECT option_id, sum(forecast) AS total FROM baseline GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY round(total, 10) DESC, option_id) AS INTEGER) AS rank, option_id, total
+FROM tot ORDER BY rank LIMIT 10
+"""
