@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidecast.config import HORIZON
 from tidecast.operators import backtest, baseline, corrections, features, hierarchy, panel, reports, seasonal, training_sets
 from tidecast.plans.inputs import Inputs
+from tidecast.sources import responses, tables, uploads
 
 OPTION = ["option_id"]
 
@@ -485,3 +486,36 @@ def submission_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten options with the largest total baseline forecast."""
     return reports.top_options(baseline_option_forecast(Inputs(spark, data_dir)), 10)
+
+
+# ------------------------------------------------------- ingestion jobs
+
+
+def ingest_sales_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sales records of the landed daily-sales responses."""
+    return responses.sales_records(tables.api_responses(spark, data_dir)).records
+
+
+def ingest_option_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed option records of the landed option-dimension responses."""
+    return responses.option_records(tables.api_responses(spark, data_dir)).records
+
+
+def ingest_item_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed item records (text category ids) of the landed item responses."""
+    return responses.item_records(tables.api_responses(spark, data_dir)).records
+
+
+def ingest_event_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed event records of the landed event responses."""
+    return responses.event_records(tables.api_responses(spark, data_dir)).records
+
+
+def ingest_template_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered submission-template rows of the landed template responses."""
+    return responses.template_records(tables.api_responses(spark, data_dir)).records
+
+
+def parse_history_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines of the uploaded CSV history files, typed by each file's header."""
+    return uploads.parse_history_uploads(tables.history_uploads(spark, data_dir)).records
