@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tidecast.config import HORIZON
 from tidecast.operators import backtest, baseline, corrections, features, hierarchy, panel, reports, seasonal, training_sets
+from tidecast import session
+from tidecast.plans import runs
 from tidecast.plans.inputs import Inputs
 from tidecast.sources import responses, tables, uploads
 
@@ -519,3 +521,16 @@ def ingest_template_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_history_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines of the uploaded CSV history files, typed by each file's header."""
     return uploads.parse_history_uploads(tables.history_uploads(spark, data_dir)).records
+
+
+# ------------------------------------------------------------- runs
+
+
+def baseline_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole baseline run; writes history, forecast and submission under the
+    session's output folder and returns the forecast read back from its file."""
+    out_dir = session.output_root(spark, "baseline_run")
+    result = runs.baseline_run(Inputs(spark, data_dir), out_dir)
+    return spark.read.schema("option_id string, target_date date, forecast double").option("header", True).csv(
+        result.artifacts["forecast_option_day"]
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -50,6 +52,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def output_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a run's written outputs.
+
+    The folder lies under the session setting ``tidecast.output.dir``, else
+    under the shared ``spark.checkpoint.dir``.  Only a local session may
+    fall back to a new temporary folder.
+    """
+    base = spark.conf.get("tidecast.output.dir", None) or shared_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set tidecast.output.dir or spark.checkpoint.dir to a shared folder")
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for an intermediate table."""
     folder = shared_dir(spark)
