@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.config import HORIZON
-from tidecast.operators import baseline, seasonal
+from tidecast.operators import baseline, seasonal, series_models
 
 
 def hierarchy_rollup(y: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -160,3 +160,78 @@ def item_topdown_baseline(
     return item_fc.join(shares, "item_id").select(
         "option_id", "origin", "target_date", "h", (F.col("forecast") * F.col("share")).alias("forecast")
     )
+
+
+def blended_shares_at(y: DataFrame, options: DataFrame, origins: Sequence[dt.date]) -> DataFrame:
+    """``blended_shares`` for several origins at once: ``option_id, item_id, origin, share``.
+
+    Each history row is tagged with the origins whose 84-day window holds
+    it (at most 13 weekly origins), so one aggregation serves every origin.
+    """
+    tagged = seasonal.origin_windows(y, origins, 84)
+    d = F.col("date")
+    sums = tagged.groupBy("option_id", "origin").agg(
+        F.sum(F.when(d > F.date_sub(F.col("origin"), 28), F.col("target")).otherwise(F.lit(0.0))).alias("s28"),
+        F.sum("target").alias("s84"),
+    )
+    linked = options.filter(F.col("item_id").isNotNull()).select("option_id", "item_id")
+    spine = linked.withColumn("origin", F.explode(F.array(*[F.lit(o) for o in origins])))
+    base = spine.join(sums, ["option_id", "origin"], "left")
+    b = F.lit(0.7) * F.coalesce("s28", F.lit(0.0)) + F.lit(0.3) * F.coalesce("s84", F.lit(0.0)) + F.lit(1e-6)
+    with_b = base.select("option_id", "item_id", "origin", b.alias("b"))
+    totals = with_b.groupBy("item_id", "origin").agg(F.sum("b").alias("item_b"))
+    return with_b.join(totals, ["item_id", "origin"]).select(
+        "option_id", "item_id", "origin", (F.col("b") / F.col("item_b")).alias("share")
+    )
+
+
+def item_topdown_forecast(
+    y: DataFrame, options: DataFrame, origins: Sequence[dt.date], horizon: int = HORIZON
+) -> DataFrame:
+    """Item totals forecast by the mean of the baseline and the damped
+    Holt-Winters model, split to options by blended recent shares."""
+    series = parent_series(y, options, "item_id")
+    base = baseline.baseline_forecast(baseline.baseline_state(series, ["item_id"], origins), ["item_id"], horizon)
+    ets = series_models.ets_forecast(series, ["item_id"], origins, horizon)
+    key = ["item_id", "origin", "target_date"]
+    item_fc = base.join(ets.select(*key, F.col("forecast").alias("_ets")), key).select(
+        *key, "h", (F.lit(0.5) * F.col("forecast") + F.lit(0.5) * F.col("_ets")).alias("forecast")
+    )
+    return topdown_forecast(item_fc, blended_shares_at(y, options, origins), "item_id")
+
+
+def topdown_harmonic_forecast(
+    y: DataFrame,
+    links: DataFrame,
+    parent_col: str,
+    origins: Sequence[dt.date],
+    events: DataFrame,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Harmonic forecast of the parent totals split to options by recent shares."""
+    series = parent_series(y, links, parent_col)
+    parent_fc = series_models.harmonic_forecast(series, [parent_col], origins, events, horizon)
+    return topdown_forecast(parent_fc, child_shares(y, links, parent_col, origins), parent_col)
+
+
+HIERARCHY_MODELS = ("cate2_prophet", "item_prophet", "cate2_mix", "bottomup_mix")
+
+
+def hierarchy_candidates(
+    y: DataFrame, mapping: DataFrame, origins: Sequence[dt.date], events: DataFrame, horizon: int = HORIZON
+) -> DataFrame:
+    """The four hierarchical candidates as long rows with a ``model`` column:
+    harmonic top-down from cate2 and from item, seasonal-mix top-down from
+    cate2, and the bottom-up seasonal mix per option."""
+    cols = ["option_id", "origin", "target_date", "h", "forecast"]
+    parts = {
+        "cate2_prophet": topdown_harmonic_forecast(y, mapping, "cate2_id", origins, events, horizon),
+        "item_prophet": topdown_harmonic_forecast(y, mapping, "item_id", origins, events, horizon),
+        "cate2_mix": topdown_mix_forecast(y, mapping, "cate2_id", origins, horizon),
+        "bottomup_mix": seasonal.seasonal_mix_forecast(y, ["option_id"], origins, "target", horizon),
+    }
+    out = None
+    for name, df in parts.items():
+        part = df.select(*cols).withColumn("model", F.lit(name))
+        out = part if out is None else out.unionByName(part)
+    return out

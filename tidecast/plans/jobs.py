@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.config import HORIZON
-from tidecast.operators import backtest, baseline, corrections, features, hierarchy, panel, reports, seasonal, training_sets
+from tidecast.operators import (
+    backtest,
+    baseline,
+    corrections,
+    features,
+    hierarchy,
+    panel,
+    reports,
+    seasonal,
+    series_models,
+    training_sets,
+)
 from tidecast import session
 from tidecast.plans import runs
 from tidecast.plans.inputs import Inputs
@@ -534,3 +545,45 @@ def baseline_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("option_id string, target_date date, forecast double").option("header", True).csv(
         result.artifacts["forecast_option_day"]
     )
+
+
+# ------------------------------------------------------ series model jobs
+
+
+def ets_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damped Holt-Winters forecast per option at the last day, baseline fallback."""
+    inp = Inputs(spark, data_dir)
+    fc = series_models.ets_forecast(inp.y, OPTION, [inp.last], HORIZON)
+    return fc.select("option_id", "target_date", "forecast", "method")
+
+
+def harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonic (trend, yearly, weekly, holiday) forecast per option at the
+    last day, seasonal-mix fallback."""
+    inp = Inputs(spark, data_dir)
+    fc = series_models.harmonic_forecast(inp.y, OPTION, [inp.last], inp.events, HORIZON)
+    return fc.select("option_id", "target_date", "forecast", "method")
+
+
+def item_topdown_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item baseline and Holt-Winters mean split to options by blended shares."""
+    inp = Inputs(spark, data_dir)
+    fc = hierarchy.item_topdown_forecast(inp.y, inp.options, [inp.last], HORIZON)
+    return fc.select("option_id", "target_date", "forecast")
+
+
+def topdown_harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonic forecasts of item and cate2 totals split to their options."""
+    inp = Inputs(spark, data_dir)
+    parts = []
+    for level, col in (("item", "item_id"), ("cate2", "cate2_id")):
+        fc = hierarchy.topdown_harmonic_forecast(inp.y, inp.mapping, col, [inp.last], inp.events, HORIZON)
+        parts.append(fc.select(F.lit(level).alias("parent_level"), "option_id", "target_date", "forecast"))
+    return parts[0].unionByName(parts[1])
+
+
+def hierarchy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four hierarchical candidate forecasts at the last day."""
+    inp = Inputs(spark, data_dir)
+    fc = hierarchy.hierarchy_candidates(inp.y, inp.mapping, [inp.last], inp.events, HORIZON)
+    return fc.select("model", "option_id", "target_date", "forecast")
