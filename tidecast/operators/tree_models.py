@@ -1,0 +1,275 @@
+"""Direct multi-step tree forecasters on the feature panel.
+
+A direct model predicts ``target(d + h)`` from the features of day ``d``.
+Training rows are the feature days from the panel's start + 56 up to the
+day before the origin, paired with labels that also lie before the origin
+(``features.direct_labels``); the scoring rows are the origin day's
+features.  One model is fitted per demand segment (a segment with under
+``min_rows`` training rows trains on all rows) and, in the default pooled
+mode, the step ``h`` is an input so one fit covers every step; with
+``per_step=True`` a model is fitted per step and segment.
+
+Inputs are imputed (modes for categorical, medians for numeric columns,
+fitted on the training rows) and one-hot encoded; a category unseen in
+training encodes as all zeros.  Fitting runs in MLlib on the executors;
+the driver only holds the fitted trees.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidecast.config import HORIZON, TREE_PARAMS
+from tidecast.operators import features
+
+SEGMENTS = ("high_volume", "mid", "sparse")
+CATEGORICAL = features.CATEGORICAL
+NUMERIC = features.NUMERIC
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Forest size; ``trees`` overrides the per-segment tree counts."""
+
+    trees: int | None = None
+    max_depth: int = 12
+    max_bins: int = 32
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """Poisson boosting: ``rounds`` trees of depth ``max_depth`` with shrinkage ``learning_rate``."""
+
+    rounds: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 6
+
+
+# --------------------------------------------------------------- encoding
+
+
+def imputation_values(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> dict:
+    """Mode (most frequent, ties by smallest value) of each categorical and
+    median of each numeric column over the training rows."""
+    values = {}
+    if numeric:
+        row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first()
+        values.update({c: (float(row[c]) if row[c] is not None else 0.0) for c in numeric})
+    for c in categorical:
+        mode = train.agg(F.mode(F.col(c), deterministic=True).alias("m")).first()["m"]
+        values[c] = mode if mode is not None else "missing"
+    return values
+
+
+def impute(df: DataFrame, values: dict) -> DataFrame:
+    cols = []
+    for c in df.columns:
+        if c in values:
+            v = values[c]
+            if isinstance(v, str):
+                # an empty label cannot name a one-hot slot; give it a visible one
+                filled = F.coalesce(F.col(c).cast("string"), F.lit(v))
+                cols.append(F.when(filled == "", F.lit("(empty)")).otherwise(filled).alias(c))
+            else:
+                cols.append(F.coalesce(F.col(c).cast("double"), F.lit(v)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def encoder(categorical: Sequence[str], numeric: Sequence[str], output: str = "features") -> Pipeline:
+    """String indexing (unseen labels kept as an extra index), one-hot
+    encoding that drops that extra index (unseen → all zeros), assembly."""
+    idx = [f"{c}__idx" for c in categorical]
+    ohe = [f"{c}__ohe" for c in categorical]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep"),
+            OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep", dropLast=True),
+            VectorAssembler(inputCols=[*numeric, *ohe], outputCol=output, handleInvalid="keep"),
+        ]
+    )
+
+
+@dataclass
+class Encoded:
+    model: PipelineModel
+    values: dict
+    train: DataFrame
+    score: DataFrame
+
+
+def encode_features(
+    train: DataFrame, score: DataFrame, categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC
+) -> Encoded:
+    """Fit imputation and encoding on ``train`` and apply both to ``score``."""
+    values = imputation_values(train, categorical, numeric)
+    tr = impute(train, values)
+    model = encoder(categorical, numeric).fit(tr)
+    return Encoded(model, values, model.transform(tr), model.transform(impute(score, values)))
+
+
+# ---------------------------------------------------------- training sets
+
+
+def training_rows(panel: DataFrame, y: DataFrame, first: dt.date, origin: dt.date, horizon: int = HORIZON) -> DataFrame:
+    """Feature rows of days before the origin with their ``h`` and ``label``."""
+    labels = features.direct_labels(y, first, origin, horizon)
+    return panel.join(labels, ["option_id", "date"])
+
+
+def scoring_rows(panel: DataFrame, origin: dt.date, horizon: int = HORIZON) -> DataFrame:
+    """The origin day's feature rows, one per step ``h``."""
+    return panel.filter(F.col("date") == F.lit(origin)).withColumn(
+        "h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    )
+
+
+def segment_sets(train: DataFrame, score: DataFrame, min_rows: int = 100) -> list[tuple]:
+    """``(segment, use_all)`` for each segment with rows to score (one small
+    aggregate on each side)."""
+    have = {r["segment"] for r in score.select("segment").distinct().collect()}
+    counts = {r["segment"]: r["n"] for r in train.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [(s, counts.get(s, 0) < min_rows) for s in SEGMENTS if s in have]
+
+
+# ----------------------------------------------------------------- models
+
+
+def _forest(segment: str, settings: ForestSettings) -> RandomForestRegressor:
+    p = TREE_PARAMS[segment]
+    return RandomForestRegressor(
+        featuresCol="features",
+        labelCol="label",
+        numTrees=settings.trees or p.forest_trees,
+        minInstancesPerNode=p.forest_min_leaf,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy="0.5",
+        subsamplingRate=1.0,
+        bootstrap=False,
+        seed=42,
+    )
+
+
+def poisson_boost(train: DataFrame, segment: str, settings: BoostSettings) -> tuple[float, list]:
+    """Gradient boosting of a log-link Poisson model from MLlib regression
+    trees: start at ``log(mean y)``; each round fits a tree to the working
+    response ``(y - mu) / mu`` with weight ``mu`` (a Newton step of the
+    Poisson deviance) and adds ``learning_rate`` times it to the log-mean.
+    Returns the start value and the trees."""
+    p = TREE_PARAMS[segment]
+    mean = train.agg(F.avg(F.greatest(F.col("label"), F.lit(0.0))).alias("m")).first()["m"] or 0.0
+    f0 = math.log(max(mean, 1e-6))
+    rows = train.select("features", F.greatest(F.col("label"), F.lit(0.0)).alias("y"), F.lit(f0).alias("f"))
+    trees = []
+    rows = rows.persist()
+    for _ in range(settings.rounds):
+        mu = F.exp(F.least(F.col("f"), F.lit(30.0)))
+        work = rows.select(
+            "features", "y", "f", ((F.col("y") - mu) / mu).alias("z"), F.greatest(mu, F.lit(1e-6)).alias("w")
+        )
+        tree = DecisionTreeRegressor(
+            featuresCol="features",
+            labelCol="z",
+            weightCol="w",
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=p.boost_min_leaf,
+            seed=42,
+        ).fit(work)
+        trees.append(tree)
+        nxt = tree.transform(work).select(
+            "features", "y", (F.col("f") + F.lit(settings.learning_rate) * F.col("prediction")).alias("f")
+        ).persist()
+        nxt.count()
+        rows.unpersist()
+        rows = nxt
+    rows.unpersist()
+    return f0, trees
+
+
+def _boost_predict(score: DataFrame, f0: float, trees: list, rate: float) -> DataFrame:
+    out = score.withColumn("_f", F.lit(f0))
+    for tree in trees:
+        out = tree.setPredictionCol("_p").transform(out).withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_p")).drop("_p")
+    return out.withColumn("prediction", F.exp(F.col("_f"))).drop("_f")
+
+
+def direct_forecast(
+    panel: DataFrame,
+    y: DataFrame,
+    first: dt.date,
+    origin: dt.date,
+    learner: str,
+    horizon: int = HORIZON,
+    forest: ForestSettings = ForestSettings(),
+    boost: BoostSettings = BoostSettings(),
+    per_step: bool = False,
+    min_rows: int = 100,
+) -> DataFrame:
+    """Direct forecast from one origin with ``learner`` 'forest' or 'boost':
+    ``option_id, origin, target_date, h, forecast, segment``, floored at 0.
+
+    Without training rows (too little history) the result is empty; an
+    origin without feature rows is an error.
+    """
+    train = training_rows(panel, y, first, origin, horizon)
+    score = scoring_rows(panel, origin, horizon)
+    if score.limit(1).count() == 0:
+        raise ValueError(f"no feature rows on origin {origin}")
+    numeric = [*NUMERIC, "h"]
+    empty = score.sparkSession.createDataFrame(
+        [], "option_id string, origin date, target_date date, h int, forecast double, segment string"
+    )
+    if train.limit(1).count() == 0:
+        return empty
+    steps = list(range(1, horizon + 1)) if per_step else [None]
+    parts = []
+    for step in steps:
+        tr = train if step is None else train.filter(F.col("h") == step)
+        sc = score if step is None else score.filter(F.col("h") == step)
+        for segment, use_all in segment_sets(tr, sc, min_rows):
+            seg_train = tr if use_all else tr.filter(F.col("segment") == segment)
+            seg_score = sc.filter(F.col("segment") == segment)
+            enc = encode_features(seg_train, seg_score, CATEGORICAL, numeric)
+            if learner == "forest":
+                model = _forest(segment, forest).fit(enc.train)
+                pred = model.transform(enc.score)
+            elif learner == "boost":
+                f0, trees = poisson_boost(enc.train, segment, boost)
+                pred = _boost_predict(enc.score, f0, trees, boost.learning_rate)
+            else:
+                raise ValueError(f"unknown learner {learner!r}")
+            parts.append(
+                pred.select(
+                    "option_id",
+                    F.lit(origin).alias("origin"),
+                    F.date_add(F.lit(origin), F.col("h").cast("int")).alias("target_date"),
+                    F.col("h").cast("int").alias("h"),
+                    F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"),
+                    F.lit(segment).alias("segment"),
+                )
+            )
+    out = empty
+    for p in parts:
+        out = out.unionByName(p)
+    return out
+
+
+def encoded_scoring_rows(enc: Encoded) -> DataFrame:
+    """Scoring rows with their encoded input vector as an array."""
+    arr = vector_to_array(F.col("features"))
+    return enc.score.select(
+        "option_id", "date", F.size(arr).alias("n_inputs"), F.size(F.filter(arr, lambda x: x != 0)).alias("n_nonzero"),
+        arr.alias("features"),
+    )
