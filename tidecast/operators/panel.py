@@ -92,6 +92,35 @@ def _any_flag(name: str):
     return F.max(F.when(F.col(name), F.lit(1)).otherwise(F.lit(0)))
 
 
+def sales_lines(records: DataFrame, amount: str | None = None) -> DataFrame:
+    """Typed ``option_id, date, target`` records (an ingested response or an
+    uploaded file) as raw sales lines: the target is the quantity, the
+    amount is kept when the source has one and other attributes are null."""
+    null = F.lit(None)
+    return records.select(
+        null.cast("bigint").alias("record_id"),
+        F.col("option_id").cast("string").alias("option_id"),
+        F.col("date").cast("date").alias("date"),
+        F.col("date").cast("timestamp").alias("ts"),
+        F.col("target").cast("double").alias("sales_qty"),
+        (F.col(amount).cast("double") if amount else null.cast("double")).alias("sales_amount"),
+        null.cast("double").alias("label_amount"),
+        null.cast("boolean").alias("is_online_begin"),
+        null.cast("boolean").alias("is_online_end"),
+        null.cast("string").alias("player_group_id"),
+        null.cast("timestamp").alias("ingested_at"),
+    )
+
+
+def id_order_template(options: DataFrame) -> DataFrame:
+    """A submission order by option id, for runs without a template.
+
+    The ids are range-sorted across partitions and numbered with increasing
+    (not contiguous) positions, so no single task sees every option."""
+    ordered = options.select("option_id").distinct().orderBy("option_id")
+    return ordered.select(F.monotonically_increasing_id().alias("position"), "option_id")
+
+
 def day_spine(keys: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Every row of ``keys`` repeated for each day ``first..last``.
 

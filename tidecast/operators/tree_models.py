@@ -44,6 +44,7 @@ class ForestSettings:
     trees: int | None = None
     max_depth: int = 12
     max_bins: int = 32
+    max_memory_mb: int = 1024
 
 
 @dataclass(frozen=True)
@@ -61,13 +62,14 @@ class BoostSettings:
 def imputation_values(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> dict:
     """Mode (most frequent, ties by smallest value) of each categorical and
     median of each numeric column over the training rows."""
+    aggs = [F.median(F.col(c).cast("double")).alias(c) for c in numeric]
+    aggs += [F.mode(F.col(c), deterministic=True).alias(c) for c in categorical]
+    row = train.agg(*aggs).first() if aggs else None
     values = {}
-    if numeric:
-        row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first()
-        values.update({c: (float(row[c]) if row[c] is not None else 0.0) for c in numeric})
+    for c in numeric:
+        values[c] = float(row[c]) if row[c] is not None else 0.0
     for c in categorical:
-        mode = train.agg(F.mode(F.col(c), deterministic=True).alias("m")).first()["m"]
-        values[c] = mode if mode is not None else "missing"
+        values[c] = row[c] if row[c] is not None else "missing"
     return values
 
 
@@ -147,7 +149,7 @@ def segment_sets(train: DataFrame, score: DataFrame, min_rows: int = 100) -> lis
 
 
 def _forest(segment: str, settings: ForestSettings) -> RandomForestRegressor:
-    p = TREE_PARAMS[segment]
+    p = TREE_PARAMS.get(segment, TREE_PARAMS["mid"])
     return RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -158,6 +160,8 @@ def _forest(segment: str, settings: ForestSettings) -> RandomForestRegressor:
         featureSubsetStrategy="0.5",
         subsamplingRate=1.0,
         bootstrap=False,
+        maxMemoryInMB=settings.max_memory_mb,
+        cacheNodeIds=True,
         seed=42,
     )
 
@@ -168,7 +172,7 @@ def poisson_boost(train: DataFrame, segment: str, settings: BoostSettings) -> tu
     response ``(y - mu) / mu`` with weight ``mu`` (a Newton step of the
     Poisson deviance) and adds ``learning_rate`` times it to the log-mean.
     Returns the start value and the trees."""
-    p = TREE_PARAMS[segment]
+    p = TREE_PARAMS.get(segment, TREE_PARAMS["mid"])
     mean = train.agg(F.avg(F.greatest(F.col("label"), F.lit(0.0))).alias("m")).first()["m"] or 0.0
     f0 = math.log(max(mean, 1e-6))
     rows = train.select("features", F.greatest(F.col("label"), F.lit(0.0)).alias("y"), F.lit(f0).alias("f"))
@@ -216,6 +220,7 @@ def direct_forecast(
     boost: BoostSettings = BoostSettings(),
     per_step: bool = False,
     min_rows: int = 100,
+    pool_segments: bool = False,
 ) -> DataFrame:
     """Direct forecast from one origin with ``learner`` 'forest' or 'boost':
     ``option_id, origin, target_date, h, forecast, segment``, floored at 0.
@@ -223,34 +228,54 @@ def direct_forecast(
     Without training rows (too little history) the result is empty; an
     origin without feature rows is an error.
     """
-    train = training_rows(panel, y, first, origin, horizon)
-    score = scoring_rows(panel, origin, horizon)
-    if score.limit(1).count() == 0:
-        raise ValueError(f"no feature rows on origin {origin}")
+    keep = list(dict.fromkeys(["option_id", "date", "h", "label", *CATEGORICAL, *NUMERIC]))
+    train = training_rows(panel, y, first, origin, horizon).select(*keep).persist()
+    score = scoring_rows(panel, origin, horizon).select(*[c for c in keep if c != "label"]).persist()
+    try:
+        if score.limit(1).count() == 0:
+            raise ValueError(f"no feature rows on origin {origin}")
+        return _fit_and_score(train, score, origin, learner, horizon, forest, boost, per_step, min_rows, pool_segments)
+    finally:
+        train.unpersist()
+        score.unpersist()
+
+
+def _fit_and_score(train, score, origin, learner, horizon, forest, boost, per_step, min_rows, pool_segments) -> DataFrame:
+    """Fit one model per (step,) segment on the persisted ``train`` rows and
+    score ``score``; the predictions depend only on ``score`` and the
+    fitted models, so the training rows can be released afterwards.  With
+    ``pool_segments`` one model (settings of the 'mid' segment) covers all
+    segments, the segment being one of its inputs."""
     numeric = [*NUMERIC, "h"]
-    empty = score.sparkSession.createDataFrame(
+    out = score.sparkSession.createDataFrame(
         [], "option_id string, origin date, target_date date, h int, forecast double, segment string"
     )
     if train.limit(1).count() == 0:
-        return empty
+        return out
     steps = list(range(1, horizon + 1)) if per_step else [None]
-    parts = []
     for step in steps:
         tr = train if step is None else train.filter(F.col("h") == step)
         sc = score if step is None else score.filter(F.col("h") == step)
-        for segment, use_all in segment_sets(tr, sc, min_rows):
+        routes = [("all", True)] if pool_segments else segment_sets(tr, sc, min_rows)
+        for segment, use_all in routes:
             seg_train = tr if use_all else tr.filter(F.col("segment") == segment)
-            seg_score = sc.filter(F.col("segment") == segment)
+            seg_score = sc if segment == "all" else sc.filter(F.col("segment") == segment)
             enc = encode_features(seg_train, seg_score, CATEGORICAL, numeric)
-            if learner == "forest":
-                model = _forest(segment, forest).fit(enc.train)
-                pred = model.transform(enc.score)
-            elif learner == "boost":
-                f0, trees = poisson_boost(enc.train, segment, boost)
-                pred = _boost_predict(enc.score, f0, trees, boost.learning_rate)
-            else:
-                raise ValueError(f"unknown learner {learner!r}")
-            parts.append(
+            # spread the rows over every core: the training rows come out of a
+            # join whose partitions adaptive execution may have coalesced
+            parallelism = train.sparkSession.sparkContext.defaultParallelism
+            fit_rows = enc.train.select("features", "label").repartition(parallelism).persist()
+            try:
+                if learner == "forest":
+                    pred = _forest(segment, forest).fit(fit_rows).transform(enc.score)
+                elif learner == "boost":
+                    f0, trees = poisson_boost(fit_rows, segment, boost)
+                    pred = _boost_predict(enc.score, f0, trees, boost.learning_rate)
+                else:
+                    raise ValueError(f"unknown learner {learner!r}")
+            finally:
+                fit_rows.unpersist()
+            out = out.unionByName(
                 pred.select(
                     "option_id",
                     F.lit(origin).alias("origin"),
@@ -260,9 +285,6 @@ def direct_forecast(
                     F.lit(segment).alias("segment"),
                 )
             )
-    out = empty
-    for p in parts:
-        out = out.unionByName(p)
     return out
 
 

@@ -15,10 +15,30 @@ from tidecast.sources import tables
 class Inputs:
     """The input tables under ``data_dir`` and the dense history built from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None):
         self.spark = spark
         self.data_dir = data_dir
 
+    @classmethod
+    def from_frames(
+        cls,
+        sales: DataFrame,
+        options: DataFrame,
+        items: DataFrame,
+        events: DataFrame,
+        template: DataFrame | None = None,
+    ) -> "Inputs":
+        """Inputs given as frames (for example ingested service responses or
+        an uploaded file) instead of a data folder.  ``sales`` has the columns
+        of ``panel.sales_lines``; a missing template means submission in
+        option id order."""
+        inp = cls(sales.sparkSession, None)
+        inp.__dict__.update(sales=sales, options=options, items=items, events=events)
+        if template is None:
+            template = panel.id_order_template(options)
+        inp.__dict__["template"] = template
+        return inp
+
     @cached_property
     def sales(self) -> DataFrame:
         return tables.option_sales(self.spark, self.data_dir)

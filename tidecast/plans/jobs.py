@@ -13,11 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.config import HORIZON
+from pyspark.ml.functions import vector_to_array
+
+from tidecast.config import HORIZON, QUICK_RUN
 from tidecast.operators import (
     backtest,
     baseline,
     corrections,
+    ensemble,
     features,
     hierarchy,
     panel,
@@ -25,11 +28,12 @@ from tidecast.operators import (
     seasonal,
     series_models,
     training_sets,
+    tree_models,
 )
 from tidecast import session
-from tidecast.plans import runs
+from tidecast.plans import ensemble_run, hierarchical_run, runs, service_inputs
 from tidecast.plans.inputs import Inputs
-from tidecast.sources import responses, tables, uploads
+from tidecast.sources import responses, sinks, tables, uploads
 
 OPTION = ["option_id"]
 
@@ -587,3 +591,136 @@ def hierarchy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     fc = hierarchy.hierarchy_candidates(inp.y, inp.mapping, [inp.last], inp.events, HORIZON)
     return fc.select("model", "option_id", "target_date", "forecast")
+
+
+# ------------------------------------------------------- tree model jobs
+
+
+def _model_rows(inp: Inputs, origin: dt.date):
+    panel = ensemble_run.model_panel(inp)
+    keep = list(dict.fromkeys(["option_id", "date", "h", "label", *tree_models.CATEGORICAL, *tree_models.NUMERIC]))
+    train = tree_models.training_rows(panel, inp.y, inp.first, origin, HORIZON).select(*keep)
+    score = tree_models.scoring_rows(panel, origin, HORIZON).select(*[c for c in keep if c != "label"])
+    return panel, train, score
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of the last day's scoring rows (one per step ``h``),
+    imputed and one-hot encoded with the statistics of the training rows
+    before that day: the encoded vector as an array with its size and
+    number of non-zero entries."""
+    inp = Inputs(spark, data_dir)
+    _, train, score = _model_rows(inp, inp.last)
+    enc = tree_models.encode_features(train, score, tree_models.CATEGORICAL, [*tree_models.NUMERIC, "h"])
+    arr = vector_to_array(F.col("features"))
+    return enc.score.select(
+        "option_id",
+        "date",
+        F.col("h").cast("int").alias("h"),
+        "segment",
+        F.size(arr).alias("n_inputs"),
+        F.size(F.filter(arr, lambda x: x != 0)).alias("n_nonzero"),
+        arr.alias("features"),
+    )
+
+
+def _direct(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    panel = ensemble_run.model_panel(inp)
+    fc = ensemble_run.tree_forecast(inp, panel, inp.last, model, QUICK_RUN)
+    return fc.select("option_id", "origin", "target_date", "h", "forecast")
+
+
+def direct_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Randomised tree-forest direct forecast from the last day, one model
+    per demand segment with the step as an input."""
+    return _direct(spark, data_dir, "etr")
+
+
+def direct_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson-boosted trees direct forecast from the last day, one model
+    per demand segment with the step as an input."""
+    return _direct(spark, data_dir, "lgbm")
+
+
+def ensemble_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four candidate forecasts of the ensemble run from the last day."""
+    inp = Inputs(spark, data_dir)
+    fc = ensemble_run.ensemble_candidates(inp, [inp.last], QUICK_RUN)
+    return fc.select("model", "option_id", "origin", "target_date", "h", "forecast")
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the rolling backtest of the four candidates and both
+    blends, per origin, split, model and bucket, with pooled rows."""
+    bt = ensemble_run.rolling_backtest(Inputs(spark, data_dir), QUICK_RUN)
+    if bt.scores is None:
+        return spark.createDataFrame([], "origin string, split string, model string, bucket string, score double")
+    return bt.scores
+
+
+def correction_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 34 corrected variants from each of the six weekly origins."""
+    inp = Inputs(spark, data_dir)
+    origins = backtest.backtest_origins(inp.first, inp.last, HORIZON, 6, None)
+    splits = backtest.split_origins(origins, 2)
+    actuals = backtest.horizon_actuals(inp.y, origins, HORIZON).withColumn("split", backtest.split_column(splits))
+    akey = ["origin", "option_id", "target_date"]
+    bases, _, _ = hierarchical_run.candidate_bases(inp, origins, None, lambda f: f.join(actuals, akey), HORIZON)
+    sel = bases["ensemble"].join(actuals, akey).filter(F.col("split") == "selection")
+    factors = session.cut_lineage(ensemble.fit_bias(sel, inp.options))
+    sweep = hierarchical_run.correction_sweep(bases, inp, origins, factors)
+    return sweep.select("model", "option_id", "origin", "target_date", "h", "forecast")
+
+
+# ----------------------------------------------------------- run jobs
+
+
+def _scenario_runs(spark: SparkSession, data_dir: str, name: str, run) -> DataFrame:
+    parts = []
+    out_root = session.output_root(spark, name)
+    for scenario, inp in service_inputs.scenario_inputs(tables.api_responses(spark, data_dir)).items():
+        result = run(inp, f"{out_root}/{scenario}", tag=f"{scenario}_{sinks.tag_of(inp.last)}")
+        parts.append(result.forecast.select(F.lit(scenario).alias("scenario_name"), "option_id", "target_date", "forecast"))
+    if not parts:
+        return spark.createDataFrame([], "scenario_name string, option_id string, target_date date, forecast double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ensemble_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every data scenario of the landed service responses: backtest the
+    four candidates, learn bucket weights, refit at the last day, blend and
+    write forecast, scores, weights and submission."""
+    return _scenario_runs(
+        spark, data_dir, "ensemble_run", lambda inp, out, tag: ensemble_run.ensemble_run(inp, out, QUICK_RUN, tag)
+    )
+
+
+def hierarchical_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every data scenario of the landed service responses: backtest the
+    hierarchical candidates and the 34 variants, select one by the tolerance
+    policy and replay it from the last day."""
+    return _scenario_runs(
+        spark, data_dir, "hierarchy_run", lambda inp, out, tag: hierarchical_run.hierarchy_run(inp, out, HORIZON, tag)
+    )
+
+
+def history_file_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every uploaded history file: the 0.6 baseline + 0.4 forest blend
+    from its last day (baseline alone when the forest has too little
+    history), with a submission in option id order."""
+    parsed = uploads.parse_history_uploads(tables.history_uploads(spark, data_dir))
+    out_root = session.output_root(spark, "history_file_run")
+    parts = []
+    for upload_id, inp in service_inputs.upload_inputs(parsed.records).items():
+        result = ensemble_run.blend_run(inp, f"{out_root}/{upload_id}", QUICK_RUN, tag=f"{upload_id}_{sinks.tag_of(inp.last)}")
+        parts.append(result.forecast.select(F.lit(upload_id).cast("bigint").alias("upload_id"), "option_id", "target_date", "forecast"))
+    if not parts:
+        return spark.createDataFrame([], "upload_id bigint, option_id string, target_date date, forecast double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
