@@ -123,11 +123,17 @@ def correction_sweep(
     variants: Sequence[Variant] | None = None,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """All variants as long rows ``model, option_id, origin, target_date, h, forecast``."""
+    """All variants as long rows ``model, option_id, origin, target_date, h, forecast``.
+
+    Each variant's result is stored as it is produced: the variants share
+    history statistics (``corrections.shared_statistics``) but not plans,
+    so the union stays a list of stored leaves."""
     out = None
-    for v in variants or sweep_variants():
-        part = apply_variant(v, bases, inp, origins, bias_factors, horizon).withColumn("model", F.lit(v.name))
-        out = part if out is None else out.unionByName(part)
+    with corrections.shared_statistics():
+        for v in variants or sweep_variants():
+            part = apply_variant(v, bases, inp, origins, bias_factors, horizon).withColumn("model", F.lit(v.name))
+            part = session.cut_lineage(part)
+            out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -184,6 +190,11 @@ def hierarchy_backtest(
 ) -> HierarchyBacktest:
     """Candidates, blend and the 34 variants from every origin, scored per
     split, with the selection record of the tolerance policy."""
+    with corrections.shared_statistics():
+        return _hierarchy_backtest(inp, n_origins, holdout, horizon)
+
+
+def _hierarchy_backtest(inp: Inputs, n_origins: int, holdout: int, horizon: int) -> HierarchyBacktest:
     origins = backtest.backtest_origins(inp.first, inp.last, horizon, n_origins, None)
     splits = backtest.split_origins(origins, holdout, keep_selection=False)
     actuals = backtest.horizon_actuals(inp.y, origins, horizon).withColumn("split", backtest.split_column(splits))
@@ -229,13 +240,15 @@ def replay(inp: Inputs, bt: HierarchyBacktest, horizon: int = HORIZON) -> DataFr
     the last day, blended with the backtest weights, then the chosen recipe."""
     name = bt.selection["chosen_model"]
     origins = [inp.last]
-    bases, _, _ = candidate_bases(inp, origins, bt.weights, None, horizon)
-    if name in bases:
-        out = bases[name]
-    else:
-        variant = {v.name: v for v in sweep_variants()}[name]
-        out = apply_variant(variant, bases, inp, origins, bt.bias_factors, horizon)
-    return out.select("option_id", "target_date", F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast"))
+    with corrections.shared_statistics():
+        bases, _, _ = candidate_bases(inp, origins, bt.weights, None, horizon)
+        if name in bases:
+            out = bases[name]
+        else:
+            variant = {v.name: v for v in sweep_variants()}[name]
+            out = apply_variant(variant, bases, inp, origins, bt.bias_factors, horizon)
+        out = out.select("option_id", "target_date", F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast"))
+        return session.cut_lineage(out)
 
 
 def hierarchy_run(inp: Inputs, out_dir: str | None, horizon: int = HORIZON, tag: str | None = None) -> HierarchyRun:

@@ -39,13 +39,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a frame
     that reads it back, so a lost executor does not replay the whole plan.
 
-    Without a configured checkpoint folder the frame is persisted instead,
-    which Spark can still recompute from lineage.
+    Without a configured checkpoint folder the frame is persisted (and
+    materialised now) instead, which Spark can still recompute from lineage.
     """
     spark = df.sparkSession
     folder = shared_dir(spark)
     if folder is None:
-        return df.persist()
+        kept = df.persist()
+        kept.count()
+        return kept
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
