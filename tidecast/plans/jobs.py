@@ -495,9 +495,12 @@ def horizon_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Template-ordered 28-value baseline forecast arrays."""
+    """Template-ordered 28-value baseline forecast arrays, also written as
+    one JSON array of ``{option_id, forecast}`` in position order."""
     inp = Inputs(spark, data_dir)
-    return reports.submission_payload(baseline_option_forecast(inp), inp.template, HORIZON)
+    payload = session.cut_lineage(reports.submission_payload(baseline_option_forecast(inp), inp.template, HORIZON))
+    sinks.write_payload(payload, f"{session.output_root(spark, 'submission')}/submission_{sinks.tag_of(inp.last)}.json")
+    return payload
 
 
 def top_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,34 +511,52 @@ def top_options(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- ingestion jobs
 
 
+def _land(spark: SparkSession, name: str, parsed, table: str | None = None) -> DataFrame:
+    """Write accepted records (as ``table``, when given) and the rejected
+    responses with their reason (the quarantine) under the session's output
+    folder; return the accepted records."""
+    out = session.output_root(spark, name)
+    records = session.cut_lineage(parsed.records)
+    if table is not None:
+        sinks.write_table(records, f"{out}/{table}")
+    sinks.write_table(parsed.rejected, f"{out}/quarantine")
+    return records
+
+
 def ingest_sales_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed sales records of the landed daily-sales responses."""
-    return responses.sales_records(tables.api_responses(spark, data_dir)).records
+    """Typed sales records of the landed daily-sales responses; writes them
+    as a sales table and quarantines rejected responses and records."""
+    return _land(spark, "ingest_sales", responses.sales_records(tables.api_responses(spark, data_dir)), "sales")
 
 
 def ingest_option_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed option records of the landed option-dimension responses."""
-    return responses.option_records(tables.api_responses(spark, data_dir)).records
+    """Typed option records of the landed option-dimension responses;
+    writes them as an options table and quarantines rejected responses."""
+    return _land(spark, "ingest_options", responses.option_records(tables.api_responses(spark, data_dir)), "options")
 
 
 def ingest_item_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed item records (text category ids) of the landed item responses."""
-    return responses.item_records(tables.api_responses(spark, data_dir)).records
+    """Typed item records (text category ids) of the landed item responses;
+    writes them as an items table and quarantines rejected responses."""
+    return _land(spark, "ingest_items", responses.item_records(tables.api_responses(spark, data_dir)), "items")
 
 
 def ingest_event_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed event records of the landed event responses."""
-    return responses.event_records(tables.api_responses(spark, data_dir)).records
+    """Typed event records of the landed event responses; quarantines
+    rejected responses."""
+    return _land(spark, "ingest_events", responses.event_records(tables.api_responses(spark, data_dir)))
 
 
 def ingest_template_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered submission-template rows of the landed template responses."""
-    return responses.template_records(tables.api_responses(spark, data_dir)).records
+    """Ordered submission-template rows of the landed template responses;
+    quarantines rejected responses."""
+    return _land(spark, "ingest_template", responses.template_records(tables.api_responses(spark, data_dir)))
 
 
 def parse_history_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales lines of the uploaded CSV history files, typed by each file's header."""
-    return uploads.parse_history_uploads(tables.history_uploads(spark, data_dir)).records
+    """Sales lines of the uploaded CSV history files, typed by each file's
+    header; rejected files are reported with their reason."""
+    return _land(spark, "history_uploads", uploads.parse_history_uploads(tables.history_uploads(spark, data_dir)))
 
 
 # ------------------------------------------------------------- runs

@@ -91,3 +91,30 @@ def write_payload(payload: DataFrame, path: str) -> str:
     )
     lines.orderBy("position").select("value").write.mode("overwrite").text(path)
     return path
+
+
+def write_rows_json(record: DataFrame, path: str) -> str:
+    """Write each row of a small result (one row: a record) as a JSON object line."""
+    record.select(F.to_json(F.struct(*record.columns)).alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    return path
+
+
+def write_weights(weights: DataFrame, models, path: str) -> str:
+    """``{model: weight}`` of a one-row ``w_<model>`` table (weights in tenths)."""
+    return write_json_document(weights_document(weights, models), weights, path)
+
+
+def write_bucket_weights(weights: DataFrame, models, path: str) -> str:
+    """``{bucket: {model: weight}}`` of a per-bucket ``w_<model>`` table."""
+    return write_json_document(bucket_weights_document(weights, models), weights, path)
+
+
+def write_bias(factors: DataFrame, path: str) -> str:
+    """``{global, horizon_bucket: {...}, item: {...}}`` of a bias factor table."""
+    return write_json_document(bias_document(factors), factors, path)
+
+
+def write_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a Parquet table."""
+    df.write.mode("overwrite").parquet(path)
+    return path
