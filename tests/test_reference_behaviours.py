@@ -95,3 +95,35 @@ def test_sales_lines_keep_every_line(spark):
     )
     daily = panel.daily_target(panel.sales_lines(records)).collect()
     assert daily[0]["target"] == 3.0 and daily[0]["n_lines"] == 2
+
+
+def _worked_fixture(spark):
+    """Three options with bases 3, 6 and 9 over 35 days from Friday
+    2022-07-01: plus 2 on weekends and plus 1 on every fourth day."""
+    start = dt.date(2022, 7, 1)
+    rows = []
+    for opt, base in (("Option_A", 3), ("Option_B", 6), ("Option_C", 9)):
+        for i in range(35):
+            day = start + dt.timedelta(days=i)
+            rows.append((opt, day, float(base + 2 * (day.weekday() >= 5) + (i % 4 == 0))))
+    return spark.createDataFrame(rows, "option_id string, date date, target double")
+
+
+def test_worked_values_of_baseline_and_mix(spark):
+    from tidecast.operators import seasonal
+
+    inp = synthetic.inputs(spark, _worked_fixture(spark))
+    assert inp.last == dt.date(2022, 8, 4)
+    state = baseline.baseline_state(inp.y, ["option_id"], [inp.last])
+    row = state.filter(F.col("option_id") == "Option_A").first()
+    assert abs(row["r7"] - 27 / 7) < 1e-9
+    assert abs(row["r28"] - 107 / 28) < 1e-9
+    assert abs(row["level"] - 3.841071) < 1e-6
+    assert abs(row["trend"] - 67 / 68) < 1e-9
+    target = dt.date(2022, 8, 5)
+    base = baseline.baseline_forecast(state, ["option_id"], 28)
+    got = base.filter((F.col("option_id") == "Option_A") & (F.col("target_date") == F.lit(target))).first()
+    assert abs(got["forecast"] - 3.487699) < 1e-6
+    mix = seasonal.seasonal_mix_forecast(inp.y, ["option_id"], [inp.last], "target", 28)
+    got = mix.filter((F.col("option_id") == "Option_A") & (F.col("target_date") == F.lit(target))).first()
+    assert abs(got["forecast"] - 3.5) < 1e-9
