@@ -19,7 +19,10 @@ sweep then derives 34 variants from ``item_prophet`` and ``ensemble``:
 All 39 models are scored per split; the tolerance policy picks one, and the
 run recomputes the candidates at the last day and applies that recipe.
 A variant is a row of parameters (``Variant``), so the sweep and the
-replay run the same code.
+replay run the same code.  The 24 shape corrections run as one plan with
+base, strength and profile as key columns (``shape_sweep``), so each
+history statistic and each stage's join is done once for all of them; the
+hybrids reuse the shape rows of that plan.
 """
 
 from __future__ import annotations
@@ -69,13 +72,17 @@ class Variant:
     mode: str | None = None
 
 
+def shape_name(base: str, strength: float, profile: str) -> str:
+    return f"{base}_shape_{strength:.2f}_level_{profile}"
+
+
 def sweep_variants() -> list[Variant]:
     """The 34 variants of the correction sweep."""
     out = []
     for base in SHAPE_BASES:
         for s in SHAPE_STRENGTHS:
             for p in LEVEL_PROFILES:
-                out.append(Variant(f"{base}_shape_{s:.2f}_level_{p}", "shape", base, strength=s, profile=p))
+                out.append(Variant(shape_name(base, s, p), "shape", base, strength=s, profile=p))
     for b in RESIDUAL_BETAS:
         out.append(Variant(f"ensemble_residual_beta_{b:.1f}", "residual", beta=b))
     for b in HYBRID_RESIDUAL_BETAS:
@@ -92,9 +99,11 @@ def apply_variant(
     origins: Sequence[dt.date],
     bias_factors: DataFrame | None,
     horizon: int = HORIZON,
+    hybrid_shape: DataFrame | None = None,
 ) -> DataFrame:
     """The variant's forecast (``option_id, origin, target_date, h, forecast``)
-    from the base forecasts ``bases[model]`` at ``origins``."""
+    from the base forecasts ``bases[model]`` at ``origins``.  A hybrid uses
+    ``hybrid_shape`` as its shape part when given."""
     y, mapping = inp.y, inp.mapping
     if v.kind == "shape":
         out = corrections.shape_correction(bases[v.base], y, mapping, origins, v.strength, v.profile)
@@ -102,9 +111,11 @@ def apply_variant(
         out = corrections.residual_correction(bases["ensemble"], y, origins, v.beta, horizon)
     elif v.kind == "hybrid":
         resid = corrections.residual_correction(bases["ensemble"], y, origins, v.beta, horizon)
-        shape = corrections.shape_correction(
-            bases["item_prophet"], y, mapping, origins, HYBRID_SHAPE_STRENGTH, HYBRID_LEVEL_PROFILE
-        )
+        shape = hybrid_shape
+        if shape is None:
+            shape = corrections.shape_correction(
+                bases["item_prophet"], y, mapping, origins, HYBRID_SHAPE_STRENGTH, HYBRID_LEVEL_PROFILE
+            )
         out = corrections.horizon_hybrid(resid, bases["item_prophet"], shape)
     elif v.kind == "bias":
         if bias_factors is None:
@@ -115,6 +126,34 @@ def apply_variant(
     return out.select(*FORECAST)
 
 
+def shape_sweep(
+    bases: dict,
+    inp: Inputs,
+    origins: Sequence[dt.date],
+    names: Sequence[str] = SHAPE_BASES,
+    strengths: Sequence[float] = SHAPE_STRENGTHS,
+    profiles: Sequence[str] = tuple(LEVEL_PROFILES),
+) -> DataFrame:
+    """Shape corrections of every base × strength × profile as long rows
+    ``model, option_id, origin, target_date, h, forecast``.
+
+    The settings are key columns of one plan: the option shape runs once per
+    base and strength, and every later stage once for all settings, so the
+    history states are joined once per stage rather than once per variant."""
+    rows = None
+    for b in names:
+        part = bases[b].select(*FORECAST).withColumn("base", F.lit(b))
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.withColumn("strength", F.explode(F.array(*[F.lit(float(s)) for s in strengths])))
+    shaped = session.cut_lineage(corrections.option_shape(rows, inp.y, origins, F.col("strength")))
+    shaped = shaped.withColumn("profile", F.explode(F.array(*[F.lit(p) for p in profiles])))
+    out = corrections.reconcile_shaped(
+        shaped, inp.y, inp.mapping, origins, F.col("strength"), F.col("profile"), ["base", "strength", "profile"]
+    )
+    name = F.format_string("%s_shape_%.2f_level_%s", F.col("base"), F.col("strength"), F.col("profile"))
+    return out.select(name.alias("model"), *FORECAST)
+
+
 def correction_sweep(
     bases: dict,
     inp: Inputs,
@@ -125,15 +164,44 @@ def correction_sweep(
 ) -> DataFrame:
     """All variants as long rows ``model, option_id, origin, target_date, h, forecast``.
 
-    Each variant's result is stored as it is produced: the variants share
-    history statistics (``corrections.shared_statistics``) but not plans,
-    so the union stays a list of stored leaves."""
-    out = None
+    The shape variants (and the shape part of the hybrids) come from one
+    stored ``shape_sweep`` over the settings they use; every other variant's
+    result is stored as it is produced.  The variants share history
+    statistics (``corrections.shared_statistics``), so the union stays a
+    list of stored leaves."""
+    variants = list(variants or sweep_variants())
+    parts = []
     with corrections.shared_statistics():
-        for v in variants or sweep_variants():
-            part = apply_variant(v, bases, inp, origins, bias_factors, horizon).withColumn("model", F.lit(v.name))
-            part = session.cut_lineage(part)
-            out = part if out is None else out.unionByName(part)
+        settings = {(v.base, v.strength, v.profile) for v in variants if v.kind == "shape"}
+        hybrid = ("item_prophet", HYBRID_SHAPE_STRENGTH, HYBRID_LEVEL_PROFILE)
+        if any(v.kind == "hybrid" for v in variants):
+            settings.add(hybrid)
+        shapes = None
+        if settings:
+            used = {p for _, _, p in settings}
+            shapes = session.cut_lineage(
+                shape_sweep(
+                    bases, inp, origins,
+                    [b for b in SHAPE_BASES if b in {b for b, _, _ in settings}],
+                    sorted({s for _, s, _ in settings}),
+                    [p for p in LEVEL_PROFILES if p in used],
+                )
+            )
+            names = [v.name for v in variants if v.kind == "shape"]
+            if names:
+                parts.append(shapes.filter(F.col("model").isin(names)))
+        for v in variants:
+            if v.kind == "shape":
+                continue
+            hybrid_shape = None
+            if v.kind == "hybrid":
+                hybrid_shape = shapes.filter(F.col("model") == shape_name(*hybrid)).select(*FORECAST)
+            part = apply_variant(v, bases, inp, origins, bias_factors, horizon, hybrid_shape)
+            parts.append(session.cut_lineage(part.withColumn("model", F.lit(v.name))))
+    out = None
+    for part in parts:
+        part = part.select("model", *FORECAST)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
