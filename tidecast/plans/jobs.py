@@ -270,8 +270,13 @@ def shape_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal mix forecasts after the full shape correction (strength 0.45,
     medium lift)."""
     inp = Inputs(spark, data_dir)
-    fc = corrections.shape_correction(mix_option_forecast(inp), inp.y, inp.mapping, [inp.last], 0.45, "medium")
-    return fc.select("option_id", "target_date", "forecast")
+    # The dense history feeds about ten statistics of the correction; it is
+    # stored once so each reads the stored panel, not the raw sales lines.
+    y = session.cut_lineage(inp.y)
+    mix = seasonal.seasonal_mix_forecast(y, OPTION, [inp.last], "target", HORIZON)
+    with corrections.shared_statistics():
+        fc = corrections.shape_correction(mix, y, inp.mapping, [inp.last], 0.45, "medium")
+        return session.cut_lineage(fc.select("option_id", "target_date", "forecast"))
 
 
 # --------------------------------------------------------- feature jobs
