@@ -243,18 +243,28 @@ def enrich_panel(
     history: History, options: DataFrame, items: DataFrame, attributes: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Attach list price, hierarchy, daily attributes and the day's event to
-    each dense history row, with defaults for gaps (amounts and flags 0,
-    group 'unknown', event 'none')."""
+    each dense history row, with defaults for gaps (target, amounts and
+    flags 0, group 'unknown', event 'none').
+
+    ``attributes`` (``daily_attributes`` of the lines behind ``history``)
+    already holds the option-day target, so the panel is the catalogue's day
+    spine over ``history``'s span joined to that one aggregate: the raw
+    lines are grouped once, not once for the target and again for the
+    attributes."""
     mapping = hierarchy_mapping(options, items)
     prices = options.select("option_id", "label_price")
     attrs = attributes.select(
-        "option_id", "date", "sales_amount", "label_amount", "is_online_begin", "is_online_end", "player_group_id"
+        "option_id", "date", "target", "sales_amount", "label_amount", "is_online_begin", "is_online_end",
+        "player_group_id",
     )
     ev = day_events(events)
+    spine = day_spine(options.select("option_id").distinct(), history.first, history.last)
+    dense = spine.join(attrs, ["option_id", "date"], "left").withColumn(
+        "target", F.coalesce(F.col("target"), F.lit(0.0))
+    )
     return (
-        history.frame.join(mapping, "option_id", "left")
+        dense.join(mapping, "option_id", "left")
         .join(prices, "option_id", "left")
-        .join(attrs, ["option_id", "date"], "left")
         .join(F.broadcast(ev), "date", "left")
         .select(
             "option_id",
