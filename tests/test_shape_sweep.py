@@ -58,3 +58,25 @@ def test_sweep_names_match_variant_names(spark):
         F.format_string("%s_shape_%.2f_level_%s", F.lit("ensemble"), F.lit(0.45), F.lit("medium")).alias("n")
     ).first()
     assert row["n"] in names
+
+
+def test_keyed_residual_and_hybrid_sweep_match_each_variant(spark):
+    records = synthetic.daily_records(spark, days=70, drop=("C", 40))
+    inp = synthetic.inputs(spark, records)
+    origins = [synthetic.START + dt.timedelta(days=48), synthetic.START + dt.timedelta(days=55)]
+    bases = {"item_prophet": _base_forecast(spark, origins, 1.0), "ensemble": _base_forecast(spark, origins, 3.0)}
+    variants = [v for v in hierarchical_run.sweep_variants() if v.kind in ("residual", "hybrid")]
+
+    with corrections.shared_statistics():
+        swept = hierarchical_run.correction_sweep(bases, inp, origins, None, variants)
+        got = {(r["model"], r["option_id"], r["origin"], r["h"]): r["forecast"] for r in swept.collect()}
+        want = {}
+        for v in variants:
+            one = hierarchical_run.apply_variant(v, bases, inp, origins, None)
+            for r in one.collect():
+                want[(v.name, r["option_id"], r["origin"], r["h"])] = r["forecast"]
+
+    assert len(want) == len(variants) * 3 * 2 * 28
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert abs(got[key] - value) <= 1e-9 * max(1.0, abs(value)), key

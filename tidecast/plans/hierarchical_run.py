@@ -154,6 +154,27 @@ def shape_sweep(
     return out.select(name.alias("model"), *FORECAST)
 
 
+def residual_sweep(
+    forecast: DataFrame, inp: Inputs, origins: Sequence[dt.date], betas: Sequence[float], horizon: int = HORIZON
+) -> DataFrame:
+    """Residual corrections of ``forecast`` for every beta as rows
+    ``beta, option_id, origin, target_date, h, forecast``: one plan with the
+    beta as a key column."""
+    rows = forecast.select(*FORECAST).withColumn("beta", F.explode(F.array(*[F.lit(float(b)) for b in betas])))
+    out = corrections.residual_correction(rows, inp.y, origins, F.col("beta"), horizon, ["beta"])
+    return out.select("beta", *FORECAST)
+
+
+def _named_by_beta(frame: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+    """Rows of the variants' betas, named by variant."""
+    name = None
+    for v in variants:
+        hit = F.col("beta") == F.lit(float(v.beta))
+        name = F.when(hit, F.lit(v.name)) if name is None else name.when(hit, F.lit(v.name))
+    keep = frame.filter(F.col("beta").isin([float(v.beta) for v in variants]))
+    return keep.select(name.alias("model"), *FORECAST)
+
+
 def correction_sweep(
     bases: dict,
     inp: Inputs,
@@ -165,8 +186,10 @@ def correction_sweep(
     """All variants as long rows ``model, option_id, origin, target_date, h, forecast``.
 
     The shape variants (and the shape part of the hybrids) come from one
-    stored ``shape_sweep`` over the settings they use; every other variant's
-    result is stored as it is produced.  The variants share history
+    stored ``shape_sweep`` over the settings they use, the residual
+    variants (and the residual part of the hybrids) from one stored
+    ``residual_sweep`` over their betas; each bias variant is stored as it
+    is produced.  The variants share history
     statistics (``corrections.shared_statistics``), so the union stays a
     list of stored leaves."""
     variants = list(variants or sweep_variants())
@@ -190,13 +213,24 @@ def correction_sweep(
             names = [v.name for v in variants if v.kind == "shape"]
             if names:
                 parts.append(shapes.filter(F.col("model").isin(names)))
+        residual = [v for v in variants if v.kind == "residual"]
+        hybrids = [v for v in variants if v.kind == "hybrid"]
+        betas = sorted({float(v.beta) for v in residual + hybrids})
+        if betas:
+            resid = session.cut_lineage(residual_sweep(bases["ensemble"], inp, origins, betas, horizon))
+            if residual:
+                parts.append(_named_by_beta(resid, residual))
+            if hybrids:
+                hybrid_shape = shapes.filter(F.col("model") == shape_name(*hybrid)).select(*FORECAST)
+                mixed = corrections.horizon_hybrid(
+                    resid.filter(F.col("beta").isin([float(v.beta) for v in hybrids])),
+                    bases["item_prophet"], hybrid_shape, ["beta"],
+                )
+                parts.append(session.cut_lineage(_named_by_beta(mixed, hybrids)))
         for v in variants:
-            if v.kind == "shape":
+            if v.kind in ("shape", "residual", "hybrid"):
                 continue
-            hybrid_shape = None
-            if v.kind == "hybrid":
-                hybrid_shape = shapes.filter(F.col("model") == shape_name(*hybrid)).select(*FORECAST)
-            part = apply_variant(v, bases, inp, origins, bias_factors, horizon, hybrid_shape)
+            part = apply_variant(v, bases, inp, origins, bias_factors, horizon)
             parts.append(session.cut_lineage(part.withColumn("model", F.lit(v.name))))
     out = None
     for part in parts:
