@@ -9,10 +9,12 @@ pair of neighbouring pieces apart, so the result is the model's own encoding.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ SPACE = "▁"
 #: A word with the spaces before it, or spaces at the end; no piece reaches across.
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encoded words that a process remembers.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class PieceCodec:
@@ -52,11 +54,19 @@ class PieceCodec:
                     raise ValueError(f"{path}: the piece {piece!r} reaches across words")
         self.automaton.make_automaton()
         self.names = {i: piece for piece, i in self.pieces.items()}
+        self._parts: dict[str, tuple[str, str]] = {}
+        for piece in self.pieces:
+            if len(piece) > 1:
+                self.merge(piece, self._parts)
+        self._edges = {i: (self._edge(p, 1), self._edge(p, 0)) for p, i in self.pieces.items()}
         self._apart: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """Plain BPE: merge the best-scored neighbours, the leftmost of equals, until none is left."""
+    def merge(self, text: str, made: dict[str, tuple[str, str]] | None = None) -> list[str]:
+        """Plain BPE: merge the best-scored neighbours, the leftmost of equals, until none is left.
+
+        ``made`` gets the two halves of each merged piece.
+        """
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         queue: list[tuple[float, int, str]] = []
@@ -74,6 +84,8 @@ class PieceCodec:
             right = after[left]
             if parts[left] is None or right >= len(parts) or parts[left] + parts[right] != joined:
                 continue
+            if made is not None:
+                made[joined] = parts[left], parts[right]
             parts[left], parts[right] = joined, None
             after[left] = after[right]
             if after[right] < len(parts):
@@ -82,13 +94,35 @@ class PieceCodec:
             offer(left)
         return [p for p in parts if p is not None]
 
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float, float]] | None:
+        """What stands at one end of a piece while it is merged: text, the score at which it
+        appears and the one at which it goes on into a longer text. None: never merged."""
+        if len(piece) > 1 and piece not in self._parts:
+            return None
+        out, gone = [], float("-inf")
+        while len(piece) > 1:
+            score = self.scores[self.pieces[piece]]
+            out.append((piece, score, gone))
+            piece, gone = self._parts[piece][side], score
+        return [*out, (piece, float("inf"), gone)]
+
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the text of two pieces gives these two; ``left`` -1: the start."""
-        key = left, right
-        if key not in self._apart:
-            pair = [self.names[i] for i in key if i >= 0]
-            self._apart[key] = self.merge("".join(pair)) == pair
-        return self._apart[key]
+        """Whether merging the text of two pieces gives these two; ``left`` -1: the start.
+
+        It doesn't if texts that meet at the border have a merge that comes before the
+        ones that they take part in within their pieces. The leftmost of equals comes first.
+        """
+        after = self._edges[right][1]
+        before = self._edges[left][0] if left >= 0 else []
+        apart = after is not None and before is not None
+        for a, made_a, gone_a in before if apart else ():
+            for b, made_b, gone_b in after:
+                if made_a >= gone_b and made_b >= gone_a and (joined := self.pieces.get(a + b)) is not None:
+                    score = self.scores[joined]
+                    if score > gone_a and score >= gone_b:
+                        apart = False
+        self._apart[left, right] = apart
+        return apart
 
     def _ids(self, pieces: list[str]) -> list[int]:
         return [i for p in pieces for i in ([self.pieces[p]] if p in self.pieces else self._fallback(p))]
@@ -132,26 +166,24 @@ class PieceCodec:
             if best[i + 1] is None and word[i] not in self.pieces:
                 best[i + 1], start_of[i + 1] = best[i], i
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text. Equal words are encoded once."""
-        if not text:
-            return []
-        known, ids = self._known, []
-        for unit in _UNIT.findall(SPACE + text.replace(" ", SPACE)):
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text (int32). Equal words are encoded once."""
+        known, coded = self._known, []
+        for unit in _UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             found = known.get(unit)
             if found is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
                 # Runs of spaces have merges of equal score, whose order depends on the place.
-                spaced = unit.startswith(SPACE * 2)
-                found = known[unit] = self._ids(self.merge(unit)) if spaced else self._encode_word(unit)
-            ids += found
-        return ids
+                ids = self._ids(self.merge(unit)) if unit.startswith(SPACE * 2) else self._encode_word(unit)
+                found = known[unit] = array("i", ids).tobytes()
+            coded.append(found)
+        return np.frombuffer(b"".join(coded), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; the space that encoding puts before a text is taken off."""
         raw = self.raw
-        return b"".join([raw[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join([raw[i] for i in ids.tolist()]).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -160,25 +192,31 @@ def load_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def _mapped(docs: DataFrame, column: str, output: str, kind: str, convert) -> DataFrame:
-    """Add ``output``, computed from ``column`` a batch at a time."""
-    arrow = pa.list_(pa.int32()) if kind == "array<int>" else pa.string()
-
-    @F.arrow_udf(kind)
-    def run(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else convert(v) for v in values.to_pylist()], arrow)
-
-    return docs.withColumn(output, run(column))
-
-
 def encode_pieces(docs: DataFrame, model: str, text_column: str = "text", output: str = "ids") -> DataFrame:
     """Add the piece ids of every whole text as an array of int.
 
     An empty text has no ids, a null one null. All rows and other columns stay.
     """
-    return _mapped(docs, text_column, output, "array<int>", lambda text: load_codec(model).encode(text))
+
+    @F.arrow_udf("array<int>")
+    def run(texts: pa.Array) -> pa.Array:
+        codec = load_codec(model)
+        ids = [np.empty(0, np.int32) if t is None else codec.encode(t) for t in map(pa.Scalar.as_py, texts)]
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        values = np.concatenate([np.empty(0, np.int32), *ids])
+        missing = texts.is_null() if texts.null_count else None
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=missing)
+
+    return docs.withColumn(output, run(text_column))
 
 
 def decode_pieces(docs: DataFrame, model: str, ids_column: str = "ids", output: str = "text") -> DataFrame:
     """Add the text of every array of piece ids; null for null."""
-    return _mapped(docs, ids_column, output, "string", lambda ids: load_codec(model).decode(ids))
+
+    @F.arrow_udf("string")
+    def run(arrays: pa.Array) -> pa.Array:
+        codec = load_codec(model)
+        found = (codec.decode(x.values.to_numpy()) if x.is_valid else None for x in arrays)
+        return pa.array(found, pa.string())
+
+    return docs.withColumn(output, run(ids_column))
