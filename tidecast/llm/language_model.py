@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.storage import Workspace
 
-#: Tokens with a symbol of their own.
-VOCABULARY = 50_000
+#: Tokens that make up at least one in this many have a symbol of their own, so this also
+#: bounds the symbols.
+VOCABULARY = 500_000
 #: Added to every count.
 SMOOTHING = 0.1
 #: Tokens that a training step reads as one sequence.
@@ -96,19 +98,20 @@ class HiddenMarkovModel:
             forward[t] = state / scale[t]
         moves = np.zeros_like(self.moves)
         start = np.zeros(states)
-        emits = np.zeros_like(self.emits)
+        held = np.empty_like(forward)
         backward = np.ones((spans, states))
         for t in range(SPAN - 1, -1, -1):
             found = forward[t] * backward * real[:, t, None]
-            for s in range(states):
-                emits[:, s] += np.bincount(grid[:, t], found[:, s], len(emits))
+            held[t] = found
             start += found[fresh[:, t]].sum(0)
             if t:
                 ahead = self.emits[grid[:, t]] * backward / scale[t]
                 going = ~fresh[:, t] & (real[:, t] > 0)
                 moves += self.moves * (forward[t - 1][going].T @ ahead[going])
                 backward = np.where(fresh[:, t, None], 1.0, ahead @ self.moves.T)
-        return start, moves, emits
+        places = grid.T.ravel()
+        emits = [np.bincount(places, held[:, :, s].ravel(), len(self.emits)) for s in range(states)]
+        return start, moves, np.stack(emits, axis=1)
 
 
 def count_tokens(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -146,7 +149,7 @@ def _encode(symbols: dict[bytes, int], text_at: int):
             coded, others = [], []
             for text in batch.column(text_at):
                 words = _tokens(text.as_py())
-                ids = np.array([*(symbols.get(w, rare) for w in words), symbols[END.encode()]], "<i4")
+                ids = np.array([*map(symbols.get, words, repeat(rare)), symbols[END.encode()]], "<i4")
                 coded.append(ids.tobytes())
                 others.append([words[i] for i in np.flatnonzero(ids == rare)])
             columns = [c for i, c in enumerate(batch.columns) if i != text_at]
@@ -258,7 +261,8 @@ def score_texts(
     )
     counts = workspace.store(count_tokens(source.where("learned")))
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("token") != END).orderBy(F.desc("c"), "token").limit(VOCABULARY - 1).toPandas()
+    frequent = (F.col("token") != END) & (F.col("c") * VOCABULARY >= int(total))
+    top = counts.where(frequent).toPandas().sort_values(["c", "token"], ascending=[False, True])
     ends = counts.where(F.col("token") == END).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
     symbols = {token.encode(): i for i, token in enumerate([END, *top["token"]])}
     own = np.array([ends, *top["c"]], dtype=np.float64)
