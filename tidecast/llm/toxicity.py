@@ -138,7 +138,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
         .mapInPandas(terms, "doc_id long, toxic int, terms array<int>").toPandas()
     )
     rows = rows.assign(size=rows["terms"].map(len)).sort_values(["doc_id", "size"], kind="stable")
-    return FactorizationMachine.fit(list(rows["terms"]), rows["toxic"].to_numpy())
+    return FactorizationMachine.fit([np.asarray(t, np.int32) for t in rows["terms"]], rows["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, output: str = "toxicity") -> DataFrame:
