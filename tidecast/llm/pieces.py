@@ -201,7 +201,7 @@ def encode_pieces(docs: DataFrame, model: str, text_column: str = "text", output
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         codec = load_codec(model)
-        ids = [np.empty(0, np.int32) if t is None else codec.encode(t) for t in map(pa.Scalar.as_py, texts)]
+        ids = [np.empty(0, np.int32) if t is None else codec.encode(t) for t in (x.as_py() for x in texts)]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         values = np.concatenate([np.empty(0, np.int32), *ids])
         missing = texts.is_null() if texts.null_count else None

@@ -129,16 +129,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     def terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [hashed_terms(t) for t in frame["text"]]
+                "doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [hashed_terms(t).tobytes() for t in frame["text"]]
             })
 
     # The sample's bound keeps the broadcast small. Sorted, the rows come in one order whatever the partitions.
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .mapInPandas(terms, "doc_id long, toxic int, terms array<int>").toPandas()
+        .mapInPandas(terms, "doc_id long, toxic int, terms binary").toPandas()
     )
     rows = rows.assign(size=rows["terms"].map(len)).sort_values(["doc_id", "size"], kind="stable")
-    return FactorizationMachine.fit([np.asarray(t, np.int32) for t in rows["terms"]], rows["toxic"].to_numpy())
+    return FactorizationMachine.fit([np.frombuffer(t, np.int32) for t in rows["terms"]], rows["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, output: str = "toxicity") -> DataFrame:
