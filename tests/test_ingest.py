@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tidecast.sources import responses, uploads
+from tidecast.sources import responses, sinks, uploads
 
 SCHEMA = "response_id bigint, endpoint string, scenario_name string, requested_at timestamp, http_status int, body string"
 AT = dt.datetime(2024, 1, 1)
@@ -59,3 +59,21 @@ def test_upload_header_decides_columns(spark):
     rows = sorted((r["upload_id"], r["date"], r["target"]) for r in parsed.records.collect())
     assert rows == [(1, dt.date(2023, 1, 2), 4.0), (1, dt.date(2023, 1, 3), 0.0)]
     assert [r["upload_id"] for r in parsed.rejected.collect()] == [2]
+
+
+def test_every_element_is_loaded_or_rejected(spark):
+    good = '{"option_id": "a", "date": "2023-01-02", "qty": 2}'
+    landed = _landed(spark, [
+        (1, "sales/daily", 200, f"\n\t[{good}, null, 5]\r\n"),
+        (2, "sales/daily", 200, f"[{good}] trailing"),
+        (3, "sales/daily", 200, f"[{good}],[{good}]"),
+    ])
+    parsed = responses.sales_records(landed)
+    assert [(r["response_id"], r["record_pos"], r["target"]) for r in parsed.records.collect()] == [(1, 0, 2.0)]
+    assert {(r["response_id"], r["record_pos"]) for r in parsed.rejected.collect()} == {(1, 1), (1, 2), (2, None), (3, None)}
+
+
+def test_written_ids_keep_their_spaces(spark, tmp_path):
+    frame = spark.createDataFrame([(" A ", 1)], "option_id string, n int")
+    path = sinks.write_csv(frame, str(tmp_path), "ids", "t")
+    assert spark.read.option("header", True).csv(path).first()["option_id"] == " A "

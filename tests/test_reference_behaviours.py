@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests import synthetic
-from tidecast.config import QUICK_RUN
+from tidecast.config import RunOptions
 from tidecast.operators import baseline, panel, reports
 from tidecast.plans import ensemble_run, service_inputs
 from tidecast.sources import uploads
@@ -71,7 +71,7 @@ def test_uploaded_file_end_to_end(spark, tmp_path):
     parsed = uploads.parse_history_uploads(frame)
     inp = service_inputs.upload_inputs(parsed.records)[900]
     out_dir = str(tmp_path / "run")
-    result = ensemble_run.blend_run(inp, out_dir, QUICK_RUN)
+    result = ensemble_run.blend_run(inp, out_dir, RunOptions())
     payload = result.payload.orderBy("position").collect()
     assert len(payload) == 3
     assert len(payload[0]["forecast"]) == 28

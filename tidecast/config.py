@@ -119,20 +119,3 @@ class RunOptions:
     pool_segments: bool = False
     models: tuple = field(default=ENSEMBLE_MODELS)
     blend: dict = field(default_factory=lambda: dict(DEFAULT_BLEND))
-
-
-# A small tree budget for interactive runs on one machine: every MLlib fit
-# is several Spark jobs over the 28-fold label rows, so the full settings
-# take hours locally.  One model per origin for all demand segments (the
-# segment is an input), fewer and shallower trees, fewer boosting rounds at
-# a larger rate, and two backtest origins (one holdout, one selection).
-QUICK_RUN = RunOptions(
-    backtest_origins=2,
-    holdout_origins=1,
-    forest_trees=8,
-    forest_depth=6,
-    boost_rounds=5,
-    boost_learning_rate=0.4,
-    boost_depth=4,
-    pool_segments=True,
-)

@@ -187,7 +187,7 @@ CATEGORICAL = (
 def numeric_features() -> list[str]:
     cols = ["dow", "dom", "month_num", "weekofyear", "is_weekend", "trend_idx"]
     cols += ["label_price", "relative_price_in_item", "price_rank_in_item", "online_state", "days_since_online_begin"]
-    cols += ["item_target", "item_promo_intensity"]
+    cols += ["item_promo_intensity"]
     cols += [f"lag_{k}" for k in TARGET_LAGS]
     for k in ROLLING_WINDOWS:
         cols += [f"roll_mean_{k}", f"roll_zero_{k}", f"discount_depth_mean_{k}", f"unit_sales_price_mean_{k}"]

@@ -97,7 +97,7 @@ def encoder(categorical: Sequence[str], numeric: Sequence[str], output: str = "f
     return Pipeline(
         stages=[
             StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep", dropLast=True),
+            OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="error", dropLast=True),
             VectorAssembler(inputCols=[*numeric, *ohe], outputCol=output, handleInvalid="keep"),
         ]
     )

@@ -165,7 +165,7 @@ def final_blend(
 ) -> DataFrame:
     """Blend the refitted candidates with the bucket weights (global ones
     for a bucket without its own), over the models that forecast each row;
-    where no weighted model has a positive forecast the baseline is used."""
+    where no weighted model has a forecast the baseline is used."""
     wide = cands.groupBy("option_id", "origin", "target_date", "h").pivot("model", list(models)).agg(F.first("forecast"))
     for m in models:
         wide = wide.withColumnRenamed(m, f"forecast_{m}") if m in wide.columns else wide.withColumn(
@@ -175,9 +175,8 @@ def final_blend(
     if bucket_weights is None:
         bucket_weights = wide.sparkSession.createDataFrame([], "bucket string, " + ", ".join(f"w_{m} int" for m in models))
     blended = ensemble.bucket_blend(wide, bucket_weights, weights, models)
-    total = F.col("forecast")
     fallback = F.col("forecast_wbaseline") if "wbaseline" in models else F.lit(0.0)
-    value = F.when(total.isNotNull() & (total > 0), total).otherwise(F.coalesce(fallback, F.lit(0.0)))
+    value = F.coalesce("forecast", fallback, F.lit(0.0))
     return blended.select("option_id", "target_date", F.greatest(value, F.lit(0.0)).alias("forecast"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.functions import vector_to_array
 
-from tidecast.config import HORIZON, QUICK_RUN
+from tidecast.config import HORIZON, RunOptions
 from tidecast.operators import (
     backtest,
     baseline,
@@ -653,7 +653,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _direct(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     panel = ensemble_run.model_panel(inp)
-    fc = ensemble_run.tree_forecast(inp, panel, inp.last, model, QUICK_RUN)
+    fc = ensemble_run.tree_forecast(inp, panel, inp.last, model, RunOptions())
     return fc.select("option_id", "origin", "target_date", "h", "forecast")
 
 
@@ -672,14 +672,14 @@ def direct_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four candidate forecasts of the ensemble run from the last day."""
     inp = Inputs(spark, data_dir)
-    fc = ensemble_run.ensemble_candidates(inp, [inp.last], QUICK_RUN)
+    fc = ensemble_run.ensemble_candidates(inp, [inp.last], RunOptions())
     return fc.select("model", "option_id", "origin", "target_date", "h", "forecast")
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the rolling backtest of the four candidates and both
     blends, per origin, split, model and bucket, with pooled rows."""
-    bt = ensemble_run.rolling_backtest(Inputs(spark, data_dir), QUICK_RUN)
+    bt = ensemble_run.rolling_backtest(Inputs(spark, data_dir), RunOptions())
     if bt.scores is None:
         return spark.createDataFrame([], "origin string, split string, model string, bucket string, score double")
     return bt.scores
@@ -721,7 +721,7 @@ def ensemble_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     four candidates, learn bucket weights, refit at the last day, blend and
     write forecast, scores, weights and submission."""
     return _scenario_runs(
-        spark, data_dir, "ensemble_run", lambda inp, out, tag: ensemble_run.ensemble_run(inp, out, QUICK_RUN, tag)
+        spark, data_dir, "ensemble_run", lambda inp, out, tag: ensemble_run.ensemble_run(inp, out, RunOptions(), tag)
     )
 
 
@@ -742,7 +742,7 @@ def history_file_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     out_root = session.output_root(spark, "history_file_run")
     parts = []
     for upload_id, inp in service_inputs.upload_inputs(parsed.records).items():
-        result = ensemble_run.blend_run(inp, f"{out_root}/{upload_id}", QUICK_RUN, tag=f"{upload_id}_{sinks.tag_of(inp.last)}")
+        result = ensemble_run.blend_run(inp, f"{out_root}/{upload_id}", RunOptions(), tag=f"{upload_id}_{sinks.tag_of(inp.last)}")
         parts.append(result.forecast.select(F.lit(upload_id).cast("bigint").alias("upload_id"), "option_id", "target_date", "forecast"))
     if not parts:
         return spark.createDataFrame([], "upload_id bigint, option_id string, target_date date, forecast double")

@@ -30,7 +30,10 @@ def write_csv(df: DataFrame, out_dir: str, name: str, tag: str) -> str | None:
     if is_empty(df):
         return None
     path = os.path.join(out_dir, f"{name}_{tag}")
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    # Ids are space-sensitive, so no text is trimmed.
+    df.write.mode("overwrite").options(
+        header=True, dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
     return path
 
 
