@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.llm.expressions import SPACE, let, words_of
+from tidecast.llm.expressions import let, words_of
 from tidecast.llm.storage import Workspace
 
 #: Shares between 0 and 1 that can have a cutoff; high values speak against a text.
