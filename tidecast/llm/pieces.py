@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -21,10 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: A word with the spaces before it, or spaces at the end; no piece reaches across.
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Encoded words that a process remembers.
-REMEMBERED = 400_000
+UNREACHED = float("-inf")
+#: A process remembers the words that it encoded lately: at least this many, at most twice as many.
+REMEMBERED = 300_000
+
+
+def _unit_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """The parts of a text that are encoded one by one, because no piece reaches across.
+
+    Spaces go with what follows them. Letters and digits part from other characters. The
+    few letters and digits that a piece joins to another character keep the rest of a word whole.
+    """
+    joining = {"_"}
+    for piece in pieces:
+        for a, b in pairwise(piece.lstrip(SPACE)):
+            if a.isalnum() != b.isalnum():
+                joining.add(a if a.isalnum() else b)
+    rare = re.escape("".join(sorted(joining)))
+    return re.compile(
+        f"{SPACE}*[^\\W{rare}]++(?![{rare}])|{SPACE}*[^\\w{SPACE}{rare}]++(?![{rare}])|{SPACE}*[^{SPACE}]+|{SPACE}+"
+    )
 
 
 class PieceCodec:
@@ -49,18 +67,22 @@ class PieceCodec:
             else:
                 self.raw.append(piece.replace(SPACE, " ").encode())
                 self.pieces[piece] = i
-                self.automaton.add_word(piece, (len(piece), i))
+                self.automaton.add_word(piece, (len(piece), i, self.scores[i]))
                 if SPACE in piece.lstrip(SPACE):
                     raise ValueError(f"{path}: the piece {piece!r} reaches across words")
         self.automaton.make_automaton()
+        self._characters = {piece for piece in self.pieces if len(piece) == 1}
+        self._units = _unit_pattern(self.pieces)
         self.names = {i: piece for piece, i in self.pieces.items()}
         self._parts: dict[str, tuple[str, str]] = {}
         for piece in self.pieces:
             if len(piece) > 1:
                 self.merge(piece, self._parts)
         self._edges = {i: (self._edge(p, 1), self._edge(p, 0)) for p, i in self.pieces.items()}
-        self._apart: dict[tuple[int, int], bool] = {}
+        #: For each piece the ones that may follow it, as far as known; the last entry is for the start.
+        self._apart: list[dict[int, bool]] = [{} for _ in range(len(self.scores) + 1)]
         self._known: dict[str, bytes] = {}
+        self._known_before: dict[str, bytes] = {}
 
     def merge(self, text: str, made: dict[str, tuple[str, str]] | None = None) -> list[str]:
         """Plain BPE: merge the best-scored neighbours, the leftmost of equals, until none is left.
@@ -121,7 +143,7 @@ class PieceCodec:
                     score = self.scores[joined]
                     if score > gone_a and score >= gone_b:
                         apart = False
-        self._apart[left, right] = apart
+        self._apart[left][right] = apart
         return apart
 
     def _ids(self, pieces: list[str]) -> list[int]:
@@ -133,24 +155,24 @@ class PieceCodec:
     def _encode_word(self, word: str) -> list[int]:
         """The single-pass Viterbi over one word with at most one space before it."""
         size = len(word)
-        best: list[float | None] = [0.0] + [None] * size
+        best = [0.0] + [UNREACHED] * size
         start_of, piece_to = [0] * (size + 1), [-1] * (size + 1)
-        apart, scores = self._apart, self.scores
-        bridged = 0
-        for end, (length, piece) in self.automaton.iter(word):
+        allowed = self._apart
+        # Where every character is a piece, nothing has to pass as bytes.
+        bridged = size if self._characters.issuperset(word) else 0
+        for end, (length, piece, score) in self.automaton.iter(word):
             if bridged < end:
                 self._bridge(word, bridged, end, best, start_of)
                 bridged = end
-            start = end + 1 - length
-            before = best[start]
-            if before is None:
-                continue
-            score, known = before + scores[piece], best[end + 1]
-            if known is not None and score <= known:
+            end += 1
+            start = end - length
+            score += best[start]
+            if score <= best[end]:
                 continue
-            pair = piece_to[start], piece
-            if apart[pair] if pair in apart else self._stay_apart(*pair):
-                best[end + 1], start_of[end + 1], piece_to[end + 1] = score, start, piece
+            left = piece_to[start]
+            apart = allowed[left].get(piece)
+            if apart or apart is None and self._stay_apart(left, piece):
+                best[end], start_of[end], piece_to[end] = score, start, piece
         self._bridge(word, bridged, size, best, start_of)
         out: list[int] = []
         while size:
@@ -160,26 +182,31 @@ class PieceCodec:
         out.reverse()
         return out
 
-    def _bridge(self, word: str, start: int, end: int, best: list[float | None], start_of: list[int]) -> None:
+    def _bridge(self, word: str, start: int, end: int, best: list[float], start_of: list[int]) -> None:
         """Let characters that are no piece pass as bytes, which never merge."""
         for i in range(start, end):
-            if best[i + 1] is None and word[i] not in self.pieces:
+            if best[i + 1] == UNREACHED and word[i] not in self.pieces:
                 best[i + 1], start_of[i + 1] = best[i], i
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text (int32). Equal words are encoded once."""
-        known, coded = self._known, []
-        for unit in _UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            found = known.get(unit)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                # Runs of spaces have merges of equal score, whose order depends on the place.
-                ids = self._ids(self.merge(unit)) if unit.startswith(SPACE * 2) else self._encode_word(unit)
-                found = known[unit] = array("i", ids).tobytes()
-            coded.append(found)
+        if not text:
+            return np.empty(0, np.int32)
+        units = self._units.findall(SPACE + text.replace(" ", SPACE))
+        coded = [self._known.get(unit) or self._encode_unit(unit) for unit in units]
         return np.frombuffer(b"".join(coded), np.int32)
 
+    def _encode_unit(self, unit: str) -> bytes:
+        ids = self._known_before.get(unit)
+        if ids is None:
+            # Runs of spaces have merges of equal score, whose order depends on the place.
+            found = self._ids(self.merge(unit)) if unit.startswith(SPACE * 2) else self._encode_word(unit)
+            ids = array("i", found).tobytes()
+        if len(self._known) >= REMEMBERED:
+            self._known_before, self._known = self._known, {}
+        self._known[unit] = ids
+        return ids
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; the space that encoding puts before a text is taken off."""
         raw = self.raw
