@@ -219,22 +219,36 @@ def load_codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, text_column: str = "text", output: str = "ids") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: str, text_column: str = "text", output: str = "ids", verified: str | None = None
+) -> DataFrame:
     """Add the piece ids of every whole text as an array of int.
 
     An empty text has no ids, a null one null. All rows and other columns stay.
+    ``verified`` names a further column: whether decoding the ids gives the text back
+    (true for a null text). The ids are decoded where they are made, not sent out again.
     """
 
-    @F.arrow_udf("array<int>")
-    def run(texts: pa.Array) -> pa.Array:
+    def coded(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         codec = load_codec(model)
-        ids = [np.empty(0, np.int32) if t is None else codec.encode(t) for t in (x.as_py() for x in texts)]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        values = np.concatenate([np.empty(0, np.int32), *ids])
+        ids, same = [np.empty(0, np.int32)], []
+        for text in (x.as_py() for x in texts):
+            ids.append(ids[0] if text is None else codec.encode(text))
+            if verified:
+                same.append(text is None or codec.decode(ids[-1]) == text)
+        ends = np.cumsum([len(x) for x in ids]).astype(np.int32)
         missing = texts.is_null() if texts.null_count else None
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=missing)
-
-    return docs.withColumn(output, run(text_column))
+        values = pa.array(np.concatenate(ids))
+        return pa.ListArray.from_arrays(pa.array(ends), values, mask=missing), pa.array(same, pa.bool_())
+
+    if not verified:
+        return docs.withColumn(output, F.arrow_udf(lambda texts: coded(texts)[0], "array<int>")(text_column))
+    both = F.arrow_udf(
+        lambda texts: pa.StructArray.from_arrays(coded(texts), ["ids", "same"]), "ids array<int>, same boolean"
+    )(text_column)
+    unused = "_coded" + "_" * max(map(len, docs.columns))
+    rows = docs.withColumn(unused, both)
+    return rows.withColumns({output: F.col(unused)["ids"], verified: F.col(unused)["same"]}).drop(unused)
 
 
 def decode_pieces(docs: DataFrame, model: str, ids_column: str = "ids", output: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ from tidecast.llm.embedding_dedup import near_duplicate_vectors
 from tidecast.llm.expressions import id_remainder
 from tidecast.llm.language_model import score_texts
 from tidecast.llm.packing import pack_documents
-from tidecast.llm.pieces import decode_pieces, encode_pieces
+from tidecast.llm.pieces import encode_pieces
 from tidecast.llm.quality_rules import judge_quality
 from tidecast.llm.secret_scan import find_secrets
 from tidecast.llm.simhash import near_duplicates
@@ -67,10 +67,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model, output="decoded").select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"), F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip")
-    )
+    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model, verified="round_trip")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "round_trip")
 
 
 def _joined(spans: Column) -> Column:
