@@ -51,7 +51,7 @@ from tidecast.config import (
     SHAPE_SCORE_TOLERANCE,
     SHAPE_STRENGTHS,
 )
-from tidecast.operators import backtest, corrections, ensemble, hierarchy, reports
+from tidecast.operators import backtest, corrections, ensemble, hierarchy, metrics, reports
 from tidecast.plans.inputs import Inputs
 from tidecast.sources import sinks
 
@@ -287,6 +287,18 @@ def candidate_bases(
     return bases, wide, weights
 
 
+def on_all_actuals(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Every model on the same rows, so that scores compare: all actual option-days,
+    with 0 where a model has no forecast (such as for options without an item)."""
+    key = ["model", "origin", "option_id", "target_date"]
+    names = sorted(r["model"] for r in forecasts.select("model").distinct().collect())
+    rows = actuals.select("origin", "split", "option_id", "target_date", "actual", F.explode(F.lit(names)).alias("model"))
+    return rows.join(forecasts.select(*key, "forecast"), key, "left").select(
+        "origin", "split", "option_id", "target_date", "model", "actual",
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+    )
+
+
 def hierarchy_backtest(
     inp: Inputs, n_origins: int = HIERARCHY_ORIGINS, holdout: int = HOLDOUT_ORIGINS, horizon: int = HORIZON
 ) -> HierarchyBacktest:
@@ -316,10 +328,7 @@ def _hierarchy_backtest(inp: Inputs, n_origins: int, holdout: int, horizon: int)
     for name, frame in bases.items():
         part = frame.withColumn("model", F.lit(name))
         models = part if models is None else models.unionByName(part)
-    long = with_actuals(models.unionByName(sweep)).select(
-        "origin", "split", "option_id", "target_date", "h", "model", "actual", "forecast"
-    )
-    long = session.cut_lineage(backtest.add_horizon_columns(long.drop("h")))
+    long = session.cut_lineage(backtest.add_horizon_columns(on_all_actuals(models.unionByName(sweep), actuals)))
     board = session.cut_lineage(reports.model_leaderboard(long))
     pick = reports.select_model(board).first()
     selection = {
@@ -363,9 +372,14 @@ def hierarchy_run(inp: Inputs, out_dir: str | None, horizon: int = HORIZON, tag:
     artifacts = {}
     if out_dir is not None:
         tag = tag or sinks.tag_of(inp.last)
+        holdout = bt.long.filter(F.col("split") == "holdout")
+        chosen = holdout.filter(F.col("model") == bt.selection["chosen_model"])
         tables = {
             "forecast_option_day": forecast,
             "model_leaderboard_by_split": bt.leaderboard,
+            "accuracy_by_origin": metrics.backtest_rollups(bt.long),
+            "accuracy_by_dimension": metrics.accuracy_by_dimension(holdout, inp.mapping),
+            "error_contribution": metrics.error_contribution(chosen, inp.mapping),
         }
         for name, df in tables.items():
             path = sinks.write_csv(df, out_dir, name, tag)
