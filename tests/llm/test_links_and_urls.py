@@ -63,3 +63,17 @@ def test_longest_rule_decides(spark, partitions):
     assert found == {i: _judge(u) for i, u in enumerate(urls)}
     assert filter_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(urls)
     assert filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_rule_reaches_urls_many_blocks_later(spark):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalescing)
+    spark.conf.set(coalescing, "false")
+    try:
+        urls = [f"http://example{i}.net/page/{i}" for i in range(400)] + [f"http://host{i}.com/" for i in range(50)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+        found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, rules).collect()}
+    finally:
+        spark.conf.set(coalescing, before)
+    assert found == {i: _judge(u) for i, u in enumerate(urls)}

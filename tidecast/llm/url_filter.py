@@ -93,7 +93,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_
         .repartitionByRange("key", "is_url")
         .withColumn("block", F.spark_partition_id())
     )
-    last = F.max_by("stack", "key")
+    # Only rules have a stack to hand on; a block may well end with an address.
+    last = F.max_by("stack", F.when(~F.col("is_url"), F.col("key")))
     handed = blocks.groupBy("block").agg(last.alias("own")).select(
         "block",
         F.last("own", ignorenulls=True)
