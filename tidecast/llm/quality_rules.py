@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs keep good documents with a stated confidence.
 
 A fixed base rule rejects texts that are too short or repeat themselves. Beyond
-it, each measure of a text gets a cutoff per language. Labelled documents decide:
-a cutoff may be used only if an exact binomial test shows, for all cutoffs that
-are tried together, that it rejects no more than a stated share of good documents.
+it, each measure of a text gets a cutoff per language; languages with too few labelled
+documents to prove anything are taken together. Labelled documents decide: a cutoff may
+be used only if an exact binomial test shows, for all languages and measures together,
+that it rejects no more than a stated share of good documents.
 """
 
 from __future__ import annotations
@@ -137,13 +138,20 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, rejection: float, conf
 
     ``measured`` has ``doc_id``, ``lang`` and ``m`` (see :func:`text_measures`);
     ``labels`` has ``doc_id`` and ``quality`` (1: good). Only documents that the base
-    rule keeps take part. A cutoff is admitted if, were its true rate of rejected good
-    documents above ``rejection``, so few rejections would have a chance below
-    ``(1 - confidence)`` divided by the number of cutoffs tried in all languages.
-    Of the admitted ones, the cutoff that rejects most bad documents is used, five for
-    each good one lost; ties go to the higher cutoff. One that catches nothing is left out.
-
-    Returns ``lang``, ``measure`` and ``cutoff``.
+    rule keeps take part. As many languages as possible, those with most good documents
+    first, get cutoffs of their own; each of them, and all others together, must have
+    enough good documents to admit a cutoff that loses none.
+
+    A cutoff is admitted if, were its true rate of rejected good documents above
+    ``rejection``, so few rejections would have a chance below ``(1 - confidence)``
+    divided by the number of measures in all groups. The cutoffs of one measure need no
+    further division: they are tested from the highest down, and as each loses all that
+    a higher one does, none passes after the first that fails. Of the admitted ones, the
+    cutoff that rejects most bad documents is used, five for each good one lost; ties go
+    to the higher cutoff. One that catches nothing is left out.
+
+    Returns ``lang`` and ``cutoffs``, a map by measure. The row with a null ``lang`` is
+    for all languages without a row.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality")
@@ -158,28 +166,45 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, rejection: float, conf
     ).groupBy("lang", F.col("s.measure").alias("measure"), F.col("s.step").cast("int").alias("step")).agg(
         F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")
     )
+    languages = steps.groupBy("lang").agg(
+        F.sum(F.when(F.col("measure") == MEASURES[0], F.col("good")).otherwise(0)).alias("own_good"),
+        F.collect_list(F.struct("measure", "step", "good", "bad")).alias("steps"),
+    )
+    largest = Window.orderBy(F.col("lang").isNull(), F.desc("own_good"), "lang")
+    ranked = languages.withColumn("rank", F.row_number().over(largest)).withColumn(
+        "other_good", F.coalesce(F.sum("own_good").over(largest.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
+    )
+    fewest = F.least("own_good", "other_good")
+    provable = F.pow(F.lit(1 - rejection), fewest) * len(MEASURES) * (F.col("rank") + 1) <= 1 - confidence
+    grouped = (
+        ranked.withColumn("alone", provable)
+        .withColumn("tests", len(MEASURES) * (F.count_if("alone").over(Window.partitionBy()) + 1))
+        .select(F.when(F.col("alone"), F.col("lang")).alias("lang"), "tests", F.inline("steps"))
+        .groupBy("lang", "tests", "measure", "step").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    )
     # A text in step s lies above every cutoff below s.
-    filled = steps.groupBy("lang", "measure").agg(
+    filled = grouped.groupBy("lang", "tests", "measure").agg(
         F.sum("good").alias("all_good"),
         F.map_from_entries(F.collect_list(F.struct("step", F.struct("good", "bad")))).alias("by_step"),
-    ).select("lang", "measure", "all_good", "by_step", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("step"))
-    above = Window.partitionBy("lang", "measure").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
-    at = F.try_element_at("by_step", F.col("step"))
+    ).select("*", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("at"))
+    above = Window.partitionBy("lang", "measure").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, 0)
+    at = F.try_element_at("by_step", F.col("at"))
     tried = filled.select(
-        "lang", "measure", "all_good", ((F.col("step") - 1) / STEPS).alias("cutoff"),
+        "lang", "tests", "measure", "all_good", ((F.col("at") - 1) / STEPS).alias("cutoff"),
         F.sum(F.coalesce(at["good"], F.lit(0))).over(above).alias("good_lost"),
         F.sum(F.coalesce(at["bad"], F.lit(0))).over(above).alias("bad_found"),
     )
-    tests = tried.agg(F.count("*").alias("tests"))
     gain = F.col("bad_found") - 5 * F.col("good_lost")
     few = F.col("good_lost") < rejection * F.col("all_good")
     chance = F.when(few, at_most(F.col("good_lost"), F.col("all_good"), rejection)).otherwise(1.0)
+    admitted = few & (gain > 0) & (chance * F.col("tests") <= 1 - confidence)
     return (
-        tried.where(few & (gain > 0))
-        .join(F.broadcast(tests))
-        .where(chance * F.col("tests") <= 1 - confidence)
-        .groupBy("lang", "measure")
-        .agg(F.max(F.struct(gain.alias("gain"), "cutoff"))["cutoff"].alias("cutoff"))
+        tried.groupBy("lang", "measure")
+        .agg(F.max(F.when(admitted, F.struct(gain.alias("gain"), "cutoff")))["cutoff"].alias("cutoff"))
+        .groupBy("lang")
+        .agg(F.map_from_entries(F.collect_list(
+            F.when(F.col("cutoff").isNotNull(), F.struct("measure", "cutoff"))
+        )).alias("cutoffs"))
     )
 
 
@@ -197,8 +222,8 @@ def judge_quality(
 
     Returns all rows with ``columns`` of ``docs`` (all unless named), a struct ``m`` of
     the measures, ``base_failed`` and ``kept``; columns of these names are replaced. A
-    null or empty text fails the base rule. Documents of a language without cutoffs,
-    null included, face the base rule alone. Repeated rows are judged alike.
+    null or empty text fails the base rule. Languages with few labels or none, null
+    included, share their cutoffs. Repeated rows are judged alike.
     """
     workspace = Workspace(docs.sparkSession, "quality")
     own = {"m", "base_failed", "kept", "_lang", "_id", "_cutoffs"}
@@ -210,14 +235,14 @@ def judge_quality(
         learn_cutoffs(
             measured.select(F.col("_id").alias("doc_id"), F.col("_lang").alias("lang"), "m"),
             labels, rejection, confidence,
-        )
-        .groupBy(F.col("lang").alias("_lang"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("_cutoffs"))
+        ).select(F.col("lang").alias("_lang"), F.col("cutoffs").alias("_cutoffs"))
     )
     small = cutoffs.count() <= BROADCAST_ROWS
+    shared = cutoffs.where("_lang is null").first()
     exceeded = F.lit(False)
     for name in MEASURES:
-        cutoff = F.try_element_at("_cutoffs", F.lit(name))
+        common = F.lit(shared["_cutoffs"].get(name) if shared else None).cast("double")
+        cutoff = F.when(F.col("_cutoffs").isNull(), common).otherwise(F.try_element_at("_cutoffs", F.lit(name)))
         exceeded = exceeded | F.coalesce(F.col("m")[name] > cutoff, F.lit(False))
     return (
         measured.join(F.broadcast(cutoffs) if small else cutoffs, "_lang", "left")
