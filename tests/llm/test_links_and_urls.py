@@ -40,6 +40,18 @@ def test_links_equal_brute_force(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_links_in_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    others = rng.normal(size=(1200, 64))
+    group = rng.normal(size=64) + rng.normal(size=(800, 64)) * 0.23
+    points = np.concatenate([others, group]).astype("f4")
+    unit = points.astype("f8") / np.linalg.norm(points.astype("f8"), axis=1, keepdims=True)
+    linked = int((unit @ unit.T >= 0.93).sum()) - len(points)
+    rows = [(i, p.tolist(), 1, None) for i, p in enumerate(points)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).agg({"n_links": "sum"}).first()[0]
+    assert 0.99 * linked <= found <= linked
+
+
 def _judge(url: str | None) -> tuple:
     found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = (found[1].lower(), found[2]) if found else ("", "")

@@ -7,6 +7,7 @@ label and pivot, and then compared by cosine.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,23 +20,34 @@ from tidecast.llm.storage import Workspace
 
 #: Members of an inverted list that a task compares with as many others at a time.
 BLOCK = 1024
+#: Vectors that are candidates for each pivot wanted.
+CANDIDATES = 32
+#: Pivots have a lower cosine than this to each other.
+APART = 0.8
 
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """``count`` different unit vectors at most, the first by a hash of their values.
+    """``count`` unit vectors at most, the first by a hash of their values that lie apart.
 
-    This is the index's only sample. Its bound, ``count``, doesn't depend on the data.
+    Pivots from one group of near copies would be nearest to all its members in an order
+    that only noise decides, so a group supplies one. This is the index's only sample.
+    Its bound, ``CANDIDATES`` times ``count``, doesn't depend on the data.
     """
-    rows = (
+    rows = [r[0] for r in (
         vectors.select("embedding").distinct()
-        .orderBy(F.xxhash64("embedding"), "embedding").limit(count).collect()
-    )
+        .orderBy(F.xxhash64("embedding"), "embedding").limit(CANDIDATES * count).collect()
+    )]
     if not rows:
         return np.zeros((0, 0))
-    width = max(len(r[0]) for r in rows)
-    pivots = np.array([r[0] for r in rows if len(r[0]) == width], dtype=np.float64).reshape(-1, width)
-    pivots /= np.abs(pivots).max(axis=1, keepdims=True)
-    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    width = Counter(map(len, rows)).most_common(1)[0][0]
+    unit = _unit(pd.Series([np.array(r) for r in rows if len(r) == width]))
+    chosen: list[int] = []
+    closest = np.full(len(unit), -1.0)
+    for i in range(len(unit)):
+        if closest[i] < APART and len(chosen) < count:
+            chosen.append(i)
+            closest = np.maximum(closest, unit @ unit[i])
+    return unit[chosen]
 
 
 def _nearest(pivots: np.ndarray, length: int):
@@ -129,7 +141,7 @@ def near_duplicate_vectors(
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Pairs are compared if
     they share ``shared`` of their ``length`` nearest pivots. Every vector is
-    indexed. ``pivots`` bounds the sample of reference points.
+    indexed. ``pivots`` bounds the number of reference points.
 
     Returns a row per vector: ``vec_id``, ``n_links`` (other vectors linked
     directly, copies included), ``component_id`` (smallest id reachable, itself
