@@ -34,11 +34,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without an id can't be told apart by it, and all stay.
+    Documents without an id all stay. Different texts with equal ids are documents of
+    their own, so groups are told apart by a number for each row.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    rows = Workspace(spark, "corpus-rows").store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    first = (
+        near_duplicates(rows, id_column="_row")
+        .join(rows.select("_row", "doc_id").where("doc_id is not null"), "_row")
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    )
+    kept = rows.join(first, "_row", "left_semi").unionByName(rows.where("doc_id is null"))
+    return kept.select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
