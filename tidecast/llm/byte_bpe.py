@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: The split pattern that goes with byte-level BPE vocabularies of this format.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,3 +40,25 @@ def load_encoding(path: str) -> tiktoken.Encoding:
         raise ValueError(f"{path}: the ids do not follow the order of the merges")
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
     return tiktoken.Encoding("byte-bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=4)
+def _slower_encoder(path: str, special: bool) -> Tokenizer:
+    encoder = Tokenizer.from_file(path)
+    encoder.encode_special_tokens = not special
+    return encoder
+
+
+def encode_text(path: str, text: str, special: bool) -> np.ndarray:
+    """The ids (uint32) of a whole text by the vocabulary in ``path``.
+
+    ``special`` says whether the strings of special tokens stand for these tokens; else
+    they are text like any other. A very long run of white space is more than the fast
+    encoder's patterns can take; the ``tokenizers`` library then encodes the text.
+    """
+    try:
+        return load_encoding(path).encode_to_numpy(
+            text, allowed_special="all" if special else set(), disallowed_special=()
+        )
+    except ValueError:
+        return np.array(_slower_encoder(path, special).encode(text, add_special_tokens=False).ids, np.uint32)

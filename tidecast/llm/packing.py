@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.byte_bpe import load_encoding
+from tidecast.llm.byte_bpe import encode_text
 from tidecast.llm.storage import Workspace
 
 #: Pieces that one task holds and packs at a time.
@@ -102,14 +102,13 @@ class _Sequences:
 
 def _tokenise_and_pack(path: str, capacity: int, end_id: int, nearly_full: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
         out = _Sequences(0, capacity, nearly_full)
         end = np.array([end_id], dtype="<u4")
         window: list[tuple] = []
         for batch in batches:
             whole: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                found = encode_text(path, text.as_py() or "", special=True)
                 ids = np.concatenate([found, end]).astype("<u4", copy=False)
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]

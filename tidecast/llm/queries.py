@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.alignment import add_link_totals, align_tokens
+from tidecast.llm.contamination import find_contamination
 from tidecast.llm.embedding_dedup import near_duplicate_vectors
 from tidecast.llm.expressions import id_remainder
 from tidecast.llm.language_model import score_texts
@@ -113,3 +115,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (~F.col("learned")).alias("held_out"), F.col("n_tokens").cast("long"), "n_known",
         "train_tokens", "base_score", "score",
     )
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that stand in a ten-word passage of a benchmark item."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_contamination(docs, _table(spark, folder, "benchmark"), output="found")
+    return found.select("doc_id", "found.*").select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = add_link_totals(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return found.select(F.col("id").alias("doc_id"), *counts, "groups_sha256")
