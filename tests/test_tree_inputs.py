@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tidecast.operators import tree_models
+from tidecast.operators import encoding
 from tidecast.plans import ensemble_run
 
 
 def test_unseen_category_encodes_as_zeros(spark):
     train = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "c string, x double")
-    fitted = tree_models.encoder(["c"], ["x"]).fit(train)
+    fitted = encoding.encoder(["c"], ["x"]).fit(train)
     rows = fitted.transform(spark.createDataFrame([("a", 1.0), ("new", 1.0)], "c string, x double")).collect()
     assert [sum(r["features"].toArray()[1:]) for r in rows] == [1.0, 0.0]
 
 
 def test_zero_blend_stays_zero_and_missing_one_falls_back(spark):
     day = dt.date(2023, 1, 1)
-    rows = [("etr", "a", 0.0), ("wbaseline", "a", 5.0), ("wbaseline", "b", 5.0)]
+    rows = [("forest", "a", 0.0), ("baseline", "a", 5.0), ("baseline", "b", 5.0)]
     candidates = spark.createDataFrame(
         [(m, o, day, day + dt.timedelta(days=1), 1, f) for m, o, f in rows],
         "model string, option_id string, origin date, target_date date, h int, forecast double",
     )
-    blended = ensemble_run.final_blend(candidates, None, {"etr": 10, "wbaseline": 0}, ["etr", "wbaseline"], 28)
+    blended = ensemble_run.final_blend(candidates, None, {"forest": 10, "baseline": 0}, ["forest", "baseline"], 28)
     assert {r["option_id"]: r["forecast"] for r in blended.collect()} == {"a": 0.0, "b": 5.0}

@@ -65,13 +65,12 @@ HYBRID_SCORE_TOLERANCE = 0.045
 SHAPE_SCORE_TOLERANCE = 0.035
 
 # Ensemble run defaults.
-ENSEMBLE_MODELS = ("wbaseline", "etr", "lgbm", "item_topdown")
+ENSEMBLE_MODELS = ("baseline", "forest", "boosting", "item_topdown")
 HIERARCHY_MODELS = ("cate2_prophet", "item_prophet", "cate2_mix", "bottomup_mix")
-DEFAULT_BLEND = {"wbaseline": 0.6, "etr": 0.4, "lgbm": 0.0, "item_topdown": 0.0}
+DEFAULT_BLEND = {"baseline": 0.6, "forest": 0.4, "boosting": 0.0, "item_topdown": 0.0}
 BACKTEST_ORIGINS = 10
 HOLDOUT_ORIGINS = 2
 HIERARCHY_ORIGINS = 6
-WEIGHT_GRID_STEP = 0.1
 
 
 @dataclass(frozen=True)
@@ -91,31 +90,19 @@ TREE_PARAMS = {
 }
 
 
-@dataclass(frozen=True)
-class BoostParams:
-    rounds: int = 200
-    learning_rate: float = 0.05
-    max_depth: int = 6
-    subsample: float = 0.8
-
-
 @dataclass(frozen=True)
 class RunOptions:
-    """Knobs of the end-to-end runs.
+    """Settings of the end-to-end runs.
 
-    The defaults are the full settings: per-segment forest sizes from
-    ``TREE_PARAMS`` (``forest_trees=None``), 200 boosting rounds at rate
-    0.05, ten backtest origins of which two are holdout.
+    The defaults are the full settings: forests of the sizes in ``TREE_PARAMS``
+    (``forest_trees`` overrides them), 200 boosting rounds, and ten backtest
+    origins of which two are holdout.
     """
 
     horizon: int = HORIZON
     backtest_origins: int = BACKTEST_ORIGINS
     holdout_origins: int = HOLDOUT_ORIGINS
     forest_trees: int | None = None
-    forest_depth: int = 12
     boost_rounds: int = 200
-    boost_learning_rate: float = 0.05
-    boost_depth: int = 6
-    pool_segments: bool = False
     models: tuple = field(default=ENSEMBLE_MODELS)
     blend: dict = field(default_factory=lambda: dict(DEFAULT_BLEND))

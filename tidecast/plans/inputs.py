@@ -7,6 +7,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidecast.operators import panel
 from tidecast.sources import tables
@@ -71,6 +72,15 @@ class Inputs:
     def last(self) -> dt.date:
         return self.span[1]
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A short text that changes with any row of the sales, catalogues or events."""
+        total = 0
+        for table in (self.sales, self.options, self.items, self.events):
+            row_hash = F.xxhash64(*table.columns).cast("decimal(38,0)")
+            total = total * 1_000_003 + int(table.agg(F.sum(row_hash)).first()[0] or 0) + table.count()
+        return f"{total % (1 << 64):016x}"
+
     @cached_property
     def history(self) -> panel.History:
         return panel.densify_daily(self.sales, self.options, self.span)

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from tidecast.config import HORIZON, RunOptions
+from tidecast.functions.exprs import weighted_accuracy
 from tidecast.operators import (
     backtest,
     baseline,
     corrections,
+    encoding,
     ensemble,
     features,
     hierarchy,
@@ -28,12 +30,12 @@ from tidecast.operators import (
     seasonal,
     series_models,
     training_sets,
-    tree_models,
 )
 from tidecast import session
 from tidecast.plans import ensemble_run, hierarchical_run, runs, service_inputs
 from tidecast.plans.inputs import Inputs
 from tidecast.sources import responses, sinks, tables, uploads
+from tidecast.sources.run_tables import RunTables
 
 OPTION = ["option_id"]
 
@@ -623,10 +625,10 @@ def hierarchy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_rows(inp: Inputs, origin: dt.date):
-    panel = ensemble_run.model_panel(inp)
-    keep = list(dict.fromkeys(["option_id", "date", "h", "label", *tree_models.CATEGORICAL, *tree_models.NUMERIC]))
-    train = tree_models.training_rows(panel, inp.y, inp.first, origin, HORIZON).select(*keep)
-    score = tree_models.scoring_rows(panel, origin, HORIZON).select(*[c for c in keep if c != "label"])
+    panel = session.cut_lineage(features.feature_panel(inp.enriched, inp.options, inp.first))
+    keep = list(dict.fromkeys(["option_id", "date", "h", "label", *encoding.CATEGORICAL, *encoding.NUMERIC]))
+    train = encoding.training_rows(panel, inp.y, inp.first, origin, HORIZON).select(*keep)
+    score = encoding.scoring_rows(panel, origin, HORIZON).select(*[c for c in keep if c != "label"])
     return panel, train, score
 
 
@@ -637,7 +639,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     number of non-zero entries."""
     inp = Inputs(spark, data_dir)
     _, train, score = _model_rows(inp, inp.last)
-    enc = tree_models.encode_features(train, score, tree_models.CATEGORICAL, [*tree_models.NUMERIC, "h"])
+    enc = encoding.encode_features(train, score, encoding.CATEGORICAL, [*encoding.NUMERIC, "h"])
     arr = vector_to_array(F.col("features"))
     return enc.score.select(
         "option_id",
@@ -652,37 +654,95 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _direct(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    panel = ensemble_run.model_panel(inp)
-    fc = ensemble_run.tree_forecast(inp, panel, inp.last, model, RunOptions())
-    return fc.select("option_id", "origin", "target_date", "h", "forecast")
+    return ensemble_run.ensemble_candidates(inp, [inp.last], RunOptions(), [model]).drop("model")
 
 
 def direct_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Randomised tree-forest direct forecast from the last day, one model
-    per demand segment with the step as an input."""
-    return _direct(spark, data_dir, "etr")
+    """Forecast of the 28 days after the last one by a forest per demand segment."""
+    return _direct(spark, data_dir, "forest")
 
 
 def direct_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poisson-boosted trees direct forecast from the last day, one model
-    per demand segment with the step as an input."""
-    return _direct(spark, data_dir, "lgbm")
+    """Forecast of the 28 days after the last one by boosted trees per demand segment."""
+    return _direct(spark, data_dir, "boosting")
+
+
+def segment_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per demand segment, whether the tree models beat the baseline on the last 28 days."""
+    inp = Inputs(spark, data_dir)
+    return ensemble_run.segment_accuracy(inp, inp.last - _days(HORIZON))
 
 
 def ensemble_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four candidate forecasts of the ensemble run from the last day."""
     inp = Inputs(spark, data_dir)
-    fc = ensemble_run.ensemble_candidates(inp, [inp.last], RunOptions())
-    return fc.select("model", "option_id", "origin", "target_date", "h", "forecast")
+    return ensemble_run.ensemble_candidates(inp, [inp.last])
+
+
+def _tested(spark: SparkSession, data_dir: str) -> ensemble_run.Backtest:
+    tested = ensemble_run.rolling_backtest(Inputs(spark, data_dir))
+    if tested is None:
+        raise ValueError("the history is too short for a backtest")
+    return tested
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the rolling backtest of the four candidates and both
-    blends, per origin, split, model and bucket, with pooled rows."""
-    bt = ensemble_run.rolling_backtest(Inputs(spark, data_dir), RunOptions())
-    if bt.scores is None:
-        return spark.createDataFrame([], "origin string, split string, model string, bucket string, score double")
-    return bt.scores
+    """Scores of the four candidates and both blends per origin, split, model and bucket."""
+    long = _tested(spark, data_dir).long()
+    return ensemble_run.scores_by(long, "bucket")
+
+
+def backtest_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend weights that the rolling backtest learns, overall and per bucket, with the
+    scores of the blend and of each model alone; writes them as JSON too."""
+    tested = _tested(spark, data_dir)
+    ensemble_run.write_weights(tested, session.output_root(spark, "backtest_weights"))
+    scored = tested.long().where((F.col("split") == "selection") & F.col("model").isin(tested.models))
+    sums = scored.groupingSets([["model", "bucket"], ["model"]], "model", "bucket").agg(
+        weighted_accuracy(F.col("actual"), F.col("forecast")).alias("model_score"),
+        F.count(F.lit(1)).alias("n_rows"), F.sum("actual").alias("actual_sum"), F.grouping("bucket").alias("whole"),
+    )
+    bucket = F.when(F.col("whole") == 1, "all").otherwise(F.col("bucket")).alias("bucket")
+    sums = sums.select("model", bucket, "model_score", "n_rows", "actual_sum")
+    blends = tested.weights.select("bucket", F.col("score").alias("blend_score"))
+    return ensemble_run.model_weights(tested.weights, tested.models).join(sums, ["bucket", "model"]).join(
+        F.broadcast(blends), "bucket"
+    ).select("bucket", "model", "tenths", "model_score", "blend_score", "n_rows", "actual_sum")
+
+
+def ensemble_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of all models per origin and horizon step; publishes the backtest's tables."""
+    inp = Inputs(spark, data_dir)
+    tested = ensemble_run.rolling_backtest(inp)
+    if tested is None:
+        raise ValueError("the history is too short for a backtest")
+    folder, tag, long = session.output_root(spark, "backtest_report"), sinks.tag_of(inp.last), tested.long()
+    run = RunTables(spark, folder)
+    run.publish(tag, {
+        "history_option_day": inp.y, "backtest_predictions_long": long, "backtest_scores": ensemble_run.scores_by(long),
+        "backtest_metrics_by_horizon": ensemble_run.scores_by(long, "horizon"),
+        "backtest_metrics_by_bucket": ensemble_run.scores_by(long, "bucket"),
+    })
+    ensemble_run.write_weights(tested, f"{folder}/{tag}-documents")
+    columns = ("origin", "split", "model", "horizon", "score", "n_rows", "actual_sum")
+    return run.read(tag, "backtest_metrics_by_horizon").select(*columns)
+
+
+def published_run_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole ensemble forecast, publish its tables and list what readers find there:
+    the rows of each table and the sum of its main value."""
+    inp, folder = Inputs(spark, data_dir), session.output_root(spark, "ensemble_run")
+    tag = sinks.tag_of(inp.last)
+    runs, out = RunTables(spark, folder), None
+    for name in ensemble_run.ensemble_run(inp, folder):
+        table = runs.read(tag, name)
+        value = next(c for c in ("target", "weight", "actual", "actual_sum", "forecast") if c in table.columns)
+        if name == "forecast_submission":
+            table = table.withColumn(value, F.aggregate(value, F.lit(0.0), lambda total, v: total + v))
+        row = table.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(value).alias("total"))
+        row = row.select(F.lit(tag).alias("run_tag"), F.lit(name).alias("table_name"), "n_rows", "total")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def correction_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -717,12 +777,17 @@ def _scenario_runs(spark: SparkSession, data_dir: str, name: str, run) -> DataFr
 
 
 def ensemble_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every data scenario of the landed service responses: backtest the
-    four candidates, learn bucket weights, refit at the last day, blend and
-    write forecast, scores, weights and submission."""
-    return _scenario_runs(
-        spark, data_dir, "ensemble_run", lambda inp, out, tag: ensemble_run.ensemble_run(inp, out, RunOptions(), tag)
-    )
+    """For every data scenario of the landed service responses: backtest the four
+    candidates, refit at the last day, blend by bucket and publish all tables."""
+    folder, out = session.output_root(spark, "ensemble_run"), None
+    for scenario, inp in service_inputs.scenario_inputs(tables.api_responses(spark, data_dir)).items():
+        tag = f"{scenario}_{sinks.tag_of(inp.last)}"
+        ensemble_run.ensemble_run(inp, folder, tag=tag)
+        part = RunTables(spark, folder).read(tag, "forecast_option_day").withColumn("scenario_name", F.lit(scenario))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "scenario_name string, option_id string, target_date date, forecast double")
+    return out.select("scenario_name", "option_id", "target_date", "forecast")
 
 
 def hierarchical_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,17 +61,25 @@ def output_root(spark: SparkSession, name: str) -> str:
     under the shared ``spark.checkpoint.dir``.  Only a local session may
     fall back to a new temporary folder.
     """
+    return os.path.join(output_base(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def output_base(spark: SparkSession) -> str:
+    """The folder under which all outputs of a session lie; see :func:`output_root`."""
     base = spark.conf.get("tidecast.output.dir", None) or shared_dir(spark)
     if base is None:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set tidecast.output.dir or spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+        spark.conf.set("tidecast.output.dir", base)
+    return base
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the shared checkpoint folder for an intermediate table."""
-    folder = shared_dir(spark)
-    if folder is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; cannot place intermediate tables")
-    return os.path.join(folder, f"{name}-{uuid.uuid4().hex}")
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table and return a frame that reads it.
+
+    The table lies where :func:`output_root` puts outputs, so it outlives executors.
+    """
+    path = output_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
