@@ -4,8 +4,12 @@ reason.  All bodies and files here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-from tidecast.sources import responses, sinks, uploads
+import pytest
+
+from tidecast.plans import jobs
+from tidecast.sources import history_files, responses, sinks, uploads
 
 SCHEMA = "response_id bigint, endpoint string, scenario_name string, requested_at timestamp, http_status int, body string"
 AT = dt.datetime(2024, 1, 1)
@@ -77,3 +81,52 @@ def test_written_ids_keep_their_spaces(spark, tmp_path):
     frame = spark.createDataFrame([(" A ", 1)], "option_id string, n int")
     path = sinks.write_csv(frame, str(tmp_path), "ids", "t")
     assert spark.read.option("header", True).csv(path).first()["option_id"] == " A "
+
+
+def test_only_dates_with_year_month_and_day_name_a_day(spark):
+    texts = ["2023-05-06T23:30:00-05:00", " 2023-5-6 ", "2023-05-06 10:00", "12:30", "2023", "2023-05", "2023-02-30", "2023-05-06 soon"]
+    body = json.dumps([{"option_id": "a", "date": text, "qty": 1} for text in texts])
+    parsed = responses.sales_records(_landed(spark, [(1, "sales/daily", 200, body)]))
+    assert {r["record_pos"]: r["date"] for r in parsed.records.collect()} == dict.fromkeys(range(3), dt.date(2023, 5, 6))
+    assert {r["record_pos"] for r in parsed.rejected.collect()} == set(range(3, 8))
+
+
+def test_template_keeps_every_element(spark):
+    landed = _landed(spark, [(1, "submission/template", 200, '[null, 5, "x", {"option_id": "a"}, {}]')])
+    rows = responses.template_records(landed).records.collect()
+    assert {r["position"]: r["option_id"] for r in rows} == {0: None, 1: None, 2: None, 3: "a", 4: None}
+
+
+def test_each_response_is_accounted_for(spark, tmp_path):
+    rows = [
+        (1, "sales/daily", 200, '[{"option_id": "a", "date": "2023-01-02", "qty": 1}, {"date": "2023-01-02"}, 7]'),
+        (2, "sales/daily", 200, '[{"option_id": "a", "date": "2023-01-02"}]'),
+        (3, "sales/daily", 429, "[]"), (4, "dim/items", 200, "{}"), (5, "dim/items", 200, " [] "), (6, "other", 500, "x"),
+        (7, "submission/template", 200, "[null, {}]"), (8, "dim/options", 200, "[1] x"),
+    ]
+    frame = _landed(spark, rows).union(_landed(spark, rows[:1]))
+    frame.write.parquet(str(tmp_path / "api_responses.parquet"))
+    found = {r["response_id"]: tuple(r)[3:] for r in jobs.response_intake(spark, str(tmp_path)).collect()}
+    assert found == {
+        1: ("loaded", 3, 1, 2), 2: ("no_measure", 1, 0, 1), 3: ("refused", 0, 0, 0), 4: ("not_array", 0, 0, 0),
+        5: ("empty", 0, 0, 0), 6: ("unknown_endpoint", 0, 0, 0), 7: ("loaded", 2, 2, 0), 8: ("not_array", 0, 0, 0),
+    }
+
+
+def test_history_file_is_read_by_its_header(spark, tmp_path):
+    def imported(text):
+        path = tmp_path / f"{abs(hash(text))}.csv"
+        path.write_text(text, encoding="utf-8")
+        return {(r[0], r[1].day): r[2] for r in history_files.import_history(spark, str(path)).collect()}
+
+    ids = [" Ä, \"x\" ", "007", "a\\"]
+    quoted = ['"{}"'.format(i.replace('"', '""')) for i in ids]
+    text = "gmv,date,option_id,qty\n" + f"9,2023-01-02,{quoted[0]},2\n9,2023-01-04 10:00:00,{quoted[0]}, 1.5\n"
+    text += f"9,2023-01-03,{quoted[1]},n/a\n9,2023-01-03,{quoted[2]},NaN\n9,2023-01-02,{quoted[0]},2\n"
+    found = imported(text)
+    assert len(found) == 9 and {option for option, _ in found} == set(ids)
+    assert {k: v for k, v in found.items() if v} == {(ids[0], 2): 4.0, (ids[0], 4): 1.5}
+    assert imported("option_id,sales,date\na,3,2023-01-02\n") == {("a", 2): 3.0}
+    for bad in ("option_id,date\na,2023-01-02\n", "id,date,qty\na,2023-01-02,1\n", "option_id,date,qty\na,12:30,1\n"):
+        with pytest.raises(ValueError):
+            imported(bad)

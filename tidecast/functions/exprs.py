@@ -26,6 +26,17 @@ def day_of(c: Column) -> Column:
     return F.to_date(c)
 
 
+def day_in_text(text: Column) -> Column:
+    """The day that a text begins with, in year, month and day; null if it names none.
+
+    A time after it is dropped as written, whatever its zone. Text that isn't a date or a
+    time stamp as a whole names no day.
+    """
+    trimmed = F.trim(text)
+    day = F.regexp_extract(trimmed, r"^(\d{4}-\d{1,2}-\d{1,2})(?:[T ]|$)", 1)
+    return F.when(trimmed.try_cast("timestamp").isNotNull(), day.try_cast("date"))
+
+
 def safe_ratio(num: Column, den: Column, default=0.0) -> Column:
     """``num / den`` when ``den`` is non-zero, else ``default``."""
     return F.when(den != 0, num / den).otherwise(F.lit(default))

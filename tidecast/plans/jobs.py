@@ -560,6 +560,32 @@ def ingest_template_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land(spark, "ingest_template", responses.template_records(tables.api_responses(spark, data_dir)))
 
 
+def response_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed responses and account for each: how many elements were loaded and how
+    many quarantined. Writes a table of records per endpoint, the responses that weren't
+    loaded, and the elements that were left out of loaded ones."""
+    landed, out = tables.api_responses(spark, data_dir), session.output_root(spark, "response_intake")
+    loaded = left_out = None
+    for name, read in responses.ENDPOINTS.values():
+        parsed = read(landed)
+        path = sinks.write_table(parsed.records, f"{out}/{name}")
+        ids = spark.read.parquet(path).select("response_id")
+        loaded = ids if loaded is None else loaded.unionByName(ids)
+        single = parsed.rejected.where("record_pos is not null")
+        left_out = single if left_out is None else left_out.unionByName(single)
+    sinks.write_table(left_out, f"{out}/quarantined_elements")
+    outcomes = session.store_table(responses.response_outcomes(landed), "response_outcomes")
+    sinks.write_table(
+        outcomes.where("outcome <> 'loaded'").select("response_id", F.col("outcome").alias("reason")), f"{out}/quarantined_responses"
+    )
+    counts = loaded.groupBy("response_id").agg(F.count(F.lit(1)).cast("int").alias("n_loaded"))
+    n_loaded = F.coalesce("n_loaded", F.lit(0))
+    return outcomes.join(counts, "response_id", "left").select(
+        "response_id", "endpoint", "scenario_name", "outcome", "n_elements", n_loaded.alias("n_loaded"),
+        (F.col("n_elements") - n_loaded).alias("n_quarantined"),
+    )
+
+
 def parse_history_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines of the uploaded CSV history files, typed by each file's
     header; rejected files are reported with their reason."""

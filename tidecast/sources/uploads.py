@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.config import MEASURE_COLUMNS
+from tidecast.functions.exprs import day_in_text
 from tidecast.sources.responses import Parsed, to_number
 
 
@@ -69,7 +70,7 @@ def parse_history_uploads(lines: DataFrame) -> Parsed:
     def field(pos: Column) -> Column:
         return F.try_element_at(F.col("f"), pos + 1)
 
-    day = F.trim(field(F.col("date_pos"))).try_cast("timestamp").cast("date")
+    day = day_in_text(field(F.col("date_pos")))
     rows = joined.select(
         F.col("upload_id").cast("bigint").alias("upload_id"),
         F.col("line_no").cast("int").alias("line_no"),
