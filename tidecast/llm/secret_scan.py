@@ -86,39 +86,37 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
 
     The sum of n * log2(n) over the counts n of the window's characters is kept.
     A step changes it only by the counts of the character that leaves and of the
-    one that enters.
+    one that enters. The window itself is kept too, so a step costs the same
+    however long the text is.
     """
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def count(start: Column, end: Column, char: Column) -> Column:
-        part = F.substring(text, start + 1, end - start)
+    def count(part: Column, char: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
-    def step(state: Column, i: Column) -> Column:
-        first = F.greatest(i - window, F.lit(0))
-        leaving, entering = F.substring(text, first + 1, F.lit(1)), F.substring(text, i + 1, F.lit(1))
-        left = let(count(first, i, leaving), lambda n: weight(n - 1) - weight(n))
-        full = i >= window
-        after = let(count(F.when(full, first + 1).otherwise(first), i, entering), lambda n: weight(n + 1) - weight(n))
-        total = state["sum"] + F.when(full, left).otherwise(0.0) + after
-        size = F.least(i + 1, F.lit(window)).cast("double")
-        return let(
-            total,
-            lambda s: F.struct(
-                s.alias("sum"),
-                F.when(i + 1 >= F.least(F.length(text), F.lit(window)),
-                       F.greatest(state["best"], F.log2(size) - s / size))
-                .otherwise(state["best"]).alias("best"),
-            ),
-        )
+    def step(state: Column, char: Column) -> Column:
+        last, full = state["window"], F.length(state["window"]) >= window
+        left = let(count(last, F.substring(last, 1, 1)), lambda n: weight(n - 1) - weight(n))
+        rest = F.when(full, F.substring(last, 2, window - 1)).otherwise(last)
+        entered = let(count(rest, char), lambda n: weight(n + 1) - weight(n))
+        total = state["sum"] + F.when(full, left).otherwise(0.0) + entered
+        return let(F.struct(F.concat(rest, char).alias("window"), total.alias("sum")), lambda now: F.struct(
+            now["window"].alias("window"), now["sum"].alias("sum"),
+            F.when(F.length(now["window"]) >= window, F.greatest(state["best"], entropy(now)))
+            .otherwise(state["best"]).alias("best"),
+        ))
+
+    def entropy(state: Column) -> Column:
+        size = F.length(state["window"]).cast("double")
+        return F.log2(size) - state["sum"] / size
 
     return F.when(F.length(text) > 0, F.aggregate(
-        F.sequence(F.lit(0), F.length(text) - 1),
-        F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")),
+        F.array_remove(F.split(text, ""), ""),
+        F.struct(F.lit("").alias("window"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")),
         step,
-        lambda state: state["best"],
+        lambda state: F.when(F.length(text) < window, entropy(state)).otherwise(state["best"]),
     )).otherwise(0.0)
 
 
