@@ -149,19 +149,6 @@ def topdown_mix_forecast(
     return topdown_forecast(parent_fc, child_shares(y, links, parent_col, origins), parent_col)
 
 
-def item_topdown_baseline(
-    y: DataFrame, options: DataFrame, origin: dt.date, horizon: int = HORIZON
-) -> DataFrame:
-    """Item-level baseline forecast split to options by blended shares."""
-    series = parent_series(y, options, "item_id")
-    state = baseline.baseline_state(series, ["item_id"], [origin])
-    item_fc = baseline.baseline_forecast(state, ["item_id"], horizon)
-    shares = blended_shares(y, options, origin)
-    return item_fc.join(shares, "item_id").select(
-        "option_id", "origin", "target_date", "h", (F.col("forecast") * F.col("share")).alias("forecast")
-    )
-
-
 def blended_shares_at(y: DataFrame, options: DataFrame, origins: Sequence[dt.date]) -> DataFrame:
     """``blended_shares`` for several origins at once: ``option_id, item_id, origin, share``.
 

@@ -661,20 +661,24 @@ def _model_rows(inp: Inputs, origin: dt.date):
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of the last day's scoring rows (one per step ``h``),
     imputed and one-hot encoded with the statistics of the training rows
-    before that day: the encoded vector as an array with its size and
-    number of non-zero entries."""
+    before that day: the length of the encoded vector and its non-zero
+    entries as pairs of ``place`` and ``value``. A row has as many of them as
+    there are inputs, at most, however many categories there are."""
     inp = Inputs(spark, data_dir)
     _, train, score = _model_rows(inp, inp.last)
     enc = encoding.encode_features(train, score, encoding.CATEGORICAL, [*encoding.NUMERIC, "h"])
     arr = vector_to_array(F.col("features"))
+    entries = F.filter(
+        F.transform(arr, lambda value, place: F.struct(place.alias("place"), value.alias("value"))), lambda e: e["value"] != 0
+    )
     return enc.score.select(
         "option_id",
         "date",
         F.col("h").cast("int").alias("h"),
         "segment",
         F.size(arr).alias("n_inputs"),
-        F.size(F.filter(arr, lambda x: x != 0)).alias("n_nonzero"),
-        arr.alias("features"),
+        F.size(entries).alias("n_nonzero"),
+        entries.alias("features"),
     )
 
 
