@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tidecast.llm.storage import Workspace
 
 #: Words that make up at least one token in this many have a symbol of their own in all
 #: rounds, so this also bounds what each task and the driver hold.
-VOCABULARY = 500_000
+VOCABULARY = 1_000_000
 #: Added to every count.
 SMOOTHING = 0.1
 #: Neighbouring tokens that make a span, and spans that a step advances together.
@@ -212,8 +213,10 @@ def _encode(symbols: dict[bytes, int]):
             for text in batch.column(0):
                 words = _tokens(text.as_py())
                 rare: dict[bytes, int] = {}
-                ids = [symbols[w] if w in symbols else rare.setdefault(w, len(symbols) + len(rare)) for w in words]
-                coded.append(np.array([*ids, symbols[END.encode()]], "<i4").tobytes())
+                ids = np.array([*map(symbols.get, words, repeat(-1)), symbols[END.encode()]], "<i4")
+                for i in np.flatnonzero(ids < 0).tolist():
+                    ids[i] = rare.setdefault(words[i], len(symbols) + len(rare))
+                coded.append(ids.tobytes())
                 others.append([*rare])
             strings = pa.array(others, pa.list_(pa.binary())).cast(pa.list_(pa.string()))
             yield pa.record_batch(
@@ -246,15 +249,15 @@ def _count_round(coded: DataFrame, model: HiddenMarkovModel, each_word: bool) ->
     """Expected counts of one Baum-Welch round, a row per start, move, symbol or rare word.
 
     Row -1 holds the starts, rows below it the moves, the others the symbols' emissions. With
-    ``each_word``, a rare word has a row of its own under ``token``, with its occurrences ``c``.
+    ``each_word``, a rare word has a row of its own under ``token``.
     """
     shared = coded.sparkSession.sparkContext.broadcast(model)
     states, shared_symbol = len(model.start), len(model.emits) - 1
     names = [f"s{s}" for s in range(states)]
 
-    def out(token: pa.Array, row: np.ndarray | pa.Array, table: np.ndarray, c: np.ndarray) -> pa.RecordBatch:
-        columns = [token, pa.array(row), pa.array(c), *(pa.array(np.ascontiguousarray(table[:, s])) for s in range(states))]
-        return pa.record_batch(columns, names=["token", "row", "c", *names])
+    def out(token: pa.Array, row: pa.Array, table: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(np.ascontiguousarray(table[:, s])) for s in range(states)]
+        return pa.record_batch([token, row, *columns], names=["token", "row", *names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hmm: HiddenMarkovModel = shared.value
@@ -272,15 +275,14 @@ def _count_round(coded: DataFrame, model: HiddenMarkovModel, each_word: bool) ->
                 total[2][:shared_symbol] += emits[:shared_symbol]
                 total[2][shared_symbol] += own.sum(0)
                 if each_word and len(words := lists.flatten()):
-                    c = np.bincount(counted, minlength=len(emits))[shared_symbol:]
-                    yield out(words, pa.nulls(len(words), pa.int64()), own, c)
+                    yield out(words, pa.nulls(len(words), pa.int64()), own)
         table = np.concatenate([total[1][::-1], total[0][None], total[2]])
         used = np.flatnonzero(table.any(axis=1))
-        yield out(pa.nulls(len(used), pa.string()), used - 1 - states, table[used], np.zeros(len(used), np.int64))
+        yield out(pa.nulls(len(used), pa.string()), pa.array(used - 1 - states), table[used])
 
-    schema = "token string, row long, c long, " + ", ".join(f"{n} double" for n in names)
+    schema = "token string, row long, " + ", ".join(f"{n} double" for n in names)
     source = coded.select("symbols", "rare") if each_word else coded.select("symbols")
-    return source.mapInArrow(run, schema).groupBy("token", "row").agg(*(F.sum(n).alias(n) for n in ["c", *names]))
+    return source.mapInArrow(run, schema).groupBy("token", "row").agg(*(F.sum(n).alias(n) for n in names))
 
 
 def _model_of(counts: DataFrame, symbols: int, states: int, distinct: int) -> tuple[HiddenMarkovModel, np.ndarray]:
@@ -288,7 +290,7 @@ def _model_of(counts: DataFrame, symbols: int, states: int, distinct: int) -> tu
 
     ``distinct`` words, and one for all unseen ones, share the smoothing of the emissions.
     """
-    found = counts.where("row is not null").drop("token", "c").toPandas()
+    found = counts.where("row is not null").drop("token").toPandas()
     table = np.zeros((symbols + 1 + states, states))
     table[found["row"].to_numpy() + 1 + states] = found.drop(columns="row").to_numpy()
     start, moves = table[states] + SMOOTHING, table[:states][::-1] + SMOOTHING
@@ -314,12 +316,12 @@ def _score(model: HiddenMarkovModel, total: np.ndarray, counts: np.ndarray, code
                 known = lists.flatten()
                 place = np.repeat(np.cumsum(rare) - rare, lists.value_lengths().fill_null(0).to_numpy())
                 place = place + known.field("at").to_numpy()
-                c, table = np.zeros(rare.sum()), np.zeros((rare.sum(), states))
-                c[place] = known.field("c").to_numpy()
+                table = np.zeros((rare.sum(), states))
                 for s in range(states):
                     table[place, s] = known.field(f"s{s}").to_numpy()
                 emits = np.concatenate([hmm.emits[:symbols], (table + SMOOTHING / states) / emitted])
-                c = np.concatenate([seen, c])
+                # Each occurrence is shared out among the states.
+                c = np.concatenate([seen, np.rint(table.sum(1))])
                 stream = _apart(stream, sizes, rare, symbols)
                 path = HiddenMarkovModel(hmm.start, hmm.moves, emits).log_likelihood(stream, sizes)
                 columns = {
@@ -384,8 +386,8 @@ def score_texts(
     emissions = [F.col(f"s{s}").cast("float").alias(f"s{s}") for s in range(states)]
     words = (
         coded.select("row", F.posexplode("rare").alias("at", "token"))
-        .join(last.where("token is not null").select("token", "c", *emissions), "token")
-        .groupBy("row").agg(F.collect_list(F.struct("at", "c", *(f"s{s}" for s in range(states)))).alias("words"))
+        .join(last.where("token is not null").select("token", *emissions), "token")
+        .groupBy("row").agg(F.collect_list(F.struct("at", *(f"s{s}" for s in range(states)))).alias("words"))
     )
     scored = _score(model, emitted, own, coded.drop("rare").join(words, "row", "left"))
     base = float(np.log10(total + SMOOTHING * (distinct + 1)))
