@@ -32,7 +32,7 @@ from tidecast.operators import (
     training_sets,
 )
 from tidecast import session
-from tidecast.plans import ensemble_run, hierarchical_run, runs, service_inputs
+from tidecast.plans import ensemble_run, file_forecasts, hierarchical_run, runs, service_inputs
 from tidecast.plans.inputs import Inputs
 from tidecast.sources import responses, sinks, tables, uploads
 from tidecast.sources.run_tables import RunTables
@@ -832,16 +832,8 @@ def hierarchical_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_file_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every uploaded history file: the 0.6 baseline + 0.4 forest blend
     from its last day (baseline alone when the forest has too little
-    history), with a submission in option id order."""
+    history), with a submission in option id order. All files share one plan."""
     parsed = uploads.parse_history_uploads(tables.history_uploads(spark, data_dir))
-    out_root = session.output_root(spark, "history_file_run")
-    parts = []
-    for upload_id, inp in service_inputs.upload_inputs(parsed.records).items():
-        result = ensemble_run.blend_run(inp, f"{out_root}/{upload_id}", RunOptions(), tag=f"{upload_id}_{sinks.tag_of(inp.last)}")
-        parts.append(result.forecast.select(F.lit(upload_id).cast("bigint").alias("upload_id"), "option_id", "target_date", "forecast"))
-    if not parts:
-        return spark.createDataFrame([], "upload_id bigint, option_id string, target_date date, forecast double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    forecast = session.store_table(file_forecasts.forecast_files(parsed.records), "file-forecasts")
+    file_forecasts.write_submissions(forecast, session.output_root(spark, "file-submissions"))
+    return forecast
