@@ -32,3 +32,16 @@ def test_history_days_are_made_without_a_join(spark):
     sold = {r.option_id: r.s for r in inp.sales.groupBy("option_id").agg(F.sum("sales_qty").alias("s")).collect()}
     assert sorted(map(tuple, found)) == [("A", 70, 70, sold["A"]), ("B", 70, 70, sold["B"]), ("D", 70, 70, 0.0)]
     assert inp.enriched.count() == 210
+
+
+def test_long_windows_are_sums_of_weeks(spark):
+    inp = _inputs(spark)
+    panel = features.feature_panel(inp.enriched, inp.options, inp.first)
+    assert "RowFrame, -7, -1" in _plan(panel) and "RowFrame, -56, -1" not in _plan(panel)
+    rows = {(r.option_id, r.date): r for r in panel.collect()}
+    for day in (55, 56, 69):
+        date = inp.first + dt.timedelta(days=day)
+        past = [rows["B", date - dt.timedelta(days=k)].target for k in range(1, min(day, 56) + 1)]
+        row = rows["B", date]
+        assert row.vol56 == (sum(past) if day >= 56 else None)
+        assert row.roll_mean_14 == sum(past[:14]) / 14
