@@ -45,3 +45,12 @@ def test_long_windows_are_sums_of_weeks(spark):
         row = rows["B", date]
         assert row.vol56 == (sum(past) if day >= 56 else None)
         assert row.roll_mean_14 == sum(past[:14]) / 14
+
+
+def test_training_counts_join_no_labels(spark, sf001):
+    assert _plan(jobs.segment_training_sets(spark, sf001)).count("_labels") > 0
+    inp = _inputs(spark)
+    days = inp.y.withColumn("segment", F.col("option_id"))
+    labels = features.direct_labels(days, inp.first, inp.last, 28, keep=["segment"])
+    assert "Join" not in _plan(labels)
+    assert labels.where("segment = option_id").count() == labels.count() > 0
