@@ -54,3 +54,22 @@ def test_training_counts_join_no_labels(spark, sf001):
     labels = features.direct_labels(days, inp.first, inp.last, 28, keep=["segment"])
     assert "Join" not in _plan(labels)
     assert labels.where("segment = option_id").count() == labels.count() > 0
+
+
+def test_trees_pass_whole_columns():
+    """Leaves of column-major rows are those that following each row from the root gives."""
+    rng = np.random.default_rng(3)
+    x = np.asfortranarray(rng.integers(0, 30, (500, len(features.CATEGORICAL) + 5)).astype(np.uint8))
+    tree = direct_trees.grow(x, rng.random(500), np.ones(500), direct_trees.Shape(3, 40, 9, 0.9), rng)
+    models = np.arange(500) % 2
+    for row, leaf in zip(x, tree.leaves(x).tolist()):
+        node = 0
+        while tree.child[node]:
+            feature, value = tree.feature[node], tree.value[node]
+            left = row[feature] == value if feature < len(features.CATEGORICAL) else row[feature] <= value
+            node = tree.child[node] + (not left)
+        assert node == leaf
+    week = np.ones((direct_trees.WEEKS, 500))
+    block = direct_trees.Block("mid", models, x, week, 2 * week)
+    (read,) = direct_trees._read_blocks([block.record()])
+    assert (read.x == x).all() and (read.place == models).all() and (read.w == 2).all()
