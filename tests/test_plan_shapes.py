@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests import synthetic
-from tidecast.operators import direct_trees, features
+from tidecast.operators import direct_trees, encoding, features
 from tidecast.plans import jobs
 from tidecast.plans.inputs import Inputs
 
@@ -73,3 +73,11 @@ def test_trees_pass_whole_columns():
     block = direct_trees.Block("mid", models, x, week, 2 * week)
     (read,) = direct_trees._read_blocks([block.record()])
     assert (read.x == x).all() and (read.place == models).all() and (read.w == 2).all()
+
+
+def test_encoder_training_rows_need_no_join(spark):
+    inp = _inputs(spark)
+    days = inp.y.withColumn("lag_1", F.col("target"))
+    rows = encoding.training_rows(days, inp.first, inp.last, 28)
+    assert "Join" not in _plan(rows)
+    assert set(rows.columns) == {"option_id", "date", "target", "lag_1", "h", "label"}
