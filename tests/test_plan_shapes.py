@@ -34,6 +34,25 @@ def test_history_days_are_made_without_a_join(spark):
     assert inp.enriched.count() == 210
 
 
+def _item_inputs(spark) -> Inputs:
+    """Item I has two options and item J one without lines."""
+    inp = _inputs(spark)
+    options = spark.createDataFrame(
+        [("A", "I", 1.0), ("B", "I", 2.0), ("D", "J", None), ("C", None, None), (None, "K", None)],
+        "option_id string, item_id string, label_price double",
+    )
+    return Inputs.from_frames(inp.sales, options, inp.items, inp.events)
+
+
+def test_item_totals_are_summed_before_days_are_made(spark):
+    inp = _item_inputs(spark)
+    plan = _plan(inp.item_history)
+    assert 0 <= plan.index("Generate") < plan.index("Aggregate")
+    by_item = inp.y.join(inp.options, "option_id").where("item_id is not null").groupBy("item_id", "date").agg(F.sum("target"))
+    found = sorted(map(tuple, inp.item_history.select("item_id", "date", "target").collect()))
+    assert found == sorted(map(tuple, by_item.collect())) and len(found) == 140
+
+
 def test_long_windows_are_sums_of_weeks(spark):
     inp = _inputs(spark)
     panel = features.feature_panel(inp.enriched, inp.options, inp.first)
