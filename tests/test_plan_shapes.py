@@ -53,6 +53,13 @@ def test_item_totals_are_summed_before_days_are_made(spark):
     assert found == sorted(map(tuple, by_item.collect())) and len(found) == 140
 
 
+def test_item_days_meet_before_they_are_summed(spark):
+    """Summing them first would hold nearly all item-days in every task."""
+    daily = features.item_daily(features.price_features(_item_inputs(spark).enriched))
+    assert "RepartitionByExpression" in _plan(daily)
+    assert daily.groupBy("item_id").count().where("item_id = 'I'").first()["count"] == 70
+
+
 def test_long_windows_are_sums_of_weeks(spark):
     inp = _inputs(spark)
     panel = features.feature_panel(inp.enriched, inp.options, inp.first)
