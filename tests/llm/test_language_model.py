@@ -75,3 +75,11 @@ def test_every_training_word_has_its_own_emissions(spark, monkeypatch):
         assert found[doc_id].n_known == sum(i != 5 for i in text)
         base = sum(np.log10((seen[i] + 0.1) / (sum(seen.values()) + 0.1 * 6)) for i in text)
         assert found[doc_id].base_score == pytest.approx(base)
+
+
+def test_rare_words_travel_singly(spark):
+    """Gathering them per text before they meet would send every part of a list on its own."""
+    docs = spark.createDataFrame([(1, "made up words"), (2, "other words")], "doc_id long, text string")
+    plan = score_texts(docs, rounds=1)._jdf.queryExecution().optimizedPlan().toString()
+    gathered = plan.index("collect_list")
+    assert "RepartitionByExpression" in plan[gathered:] and "array(" in plan[gathered:]

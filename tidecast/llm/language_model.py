@@ -317,8 +317,7 @@ def _score(model: HiddenMarkovModel, total: np.ndarray, counts: np.ndarray, code
                 place = np.repeat(np.cumsum(rare) - rare, lists.value_lengths().fill_null(0).to_numpy())
                 place = place + known.field("at").to_numpy()
                 table = np.zeros((rare.sum(), states))
-                for s in range(states):
-                    table[place, s] = known.field(f"s{s}").to_numpy()
+                table[place] = known.field("emissions").flatten().to_numpy().reshape(-1, states)
                 emits = np.concatenate([hmm.emits[:symbols], (table + SMOOTHING / states) / emitted])
                 # Each occurrence is shared out among the states.
                 c = np.concatenate([seen, np.rint(table.sum(1))])
@@ -383,11 +382,13 @@ def score_texts(
     last = workspace.store(_count_round(coded.where("learned"), model, each_word=True))
     model, emitted = _model_of(last, len(own) + 1, states, distinct)
 
-    emissions = [F.col(f"s{s}").cast("float").alias(f"s{s}") for s in range(states)]
+    # Packed into one array, and gathered only once they lie with their text, the emissions of
+    # the many rare words take less room on their way.
+    emissions = F.array(*[F.col(f"s{s}").cast("float") for s in range(states)]).alias("emissions")
     words = (
         coded.select("row", F.posexplode("rare").alias("at", "token"))
-        .join(last.where("token is not null").select("token", *emissions), "token")
-        .groupBy("row").agg(F.collect_list(F.struct("at", *(f"s{s}" for s in range(states)))).alias("words"))
+        .join(last.where("token is not null").select("token", emissions), "token")
+        .repartition("row").groupBy("row").agg(F.collect_list(F.struct("at", "emissions")).alias("words"))
     )
     scored = _score(model, emitted, own, coded.drop("rare").join(words, "row", "left"))
     base = float(np.log10(total + SMOOTHING * (distinct + 1)))
