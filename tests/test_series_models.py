@@ -37,3 +37,19 @@ def test_each_series_and_origin_keeps_its_own_forecast(spark):
         peak = (row.target_date - first).days % 7 == 0
         assert row.h == (row.target_date - row.origin).days
         assert abs(row.forecast - level[row.option_id] * (1 + peak)) < 0.2 * level[row.option_id]
+
+
+def test_harmonic_series_of_the_same_days_share_their_design():
+    """The shared products give the fit that each series' own scaled design gives."""
+    rng = np.random.default_rng(5)
+    days = np.arange(19_000.0, 19_760.0)
+    design = series_kernels.harmonic_design(days, [[0] if d % 50 == 0 else None for d in days], 1)
+    known, ahead = slice(0, 732), slice(732, 760)
+    moments = series_kernels.design_moments(days[known], design[known])
+    trend = 0.4 + 0.2 * (days[known] - days[0]) / 731
+    scaled = design[known] * trend[:, None]
+    shared = 0.16 * moments[0] + 2 * 0.4 * 0.2 * moments[1] + 0.04 * moments[2]
+    np.testing.assert_allclose(shared, scaled.T @ scaled, atol=1e-9)
+    y = 20 + 6 * (days[known] % 7 == 0) + rng.random(732)
+    found = series_kernels.harmonic_regression(days[known], y, design[known], days[ahead], design[ahead], moments)
+    assert np.abs(found - 20.5 - 6 * (days[ahead] % 7 == 0)).max() < 3
